@@ -28,9 +28,11 @@ from zonelytics.functions.parsing import is_finite
 # Largest lookup (rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Cell sizes in degrees tried in turn by the nearest-centroid search; the last
-# level puts every finite coordinate in one of two cells per axis.
-NEAREST_LEVELS = (1 / 32, 1 / 4, 4.0, 64.0, 1e300)
+# Cell sizes in degrees tried in turn by the nearest-centroid search.  The first
+# resolves every point within 1/16 degree of a centroid from its 3 x 3 block of
+# cells; the last puts every finite coordinate in one of two cells per axis, so
+# the few far-away points left over see every centroid.
+NEAREST_LEVELS = (1 / 16, 1e300)
 
 # Cell size in degrees of the polygon index.
 POLYGON_CELL = 1 / 64

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelytics.operators import arrests as A
 from zonelytics.operators import inspections as I
 from zonelytics.operators import metrics as M
+from zonelytics.operators import profiling as P
 from zonelytics.operators import rankings as K
 from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
@@ -240,3 +241,59 @@ def neighborhood_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 def analysis_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return D.analysis_dashboard(*_clean_four(spark, root))
+
+
+# --- ridership data-quality profile -------------------------------------------
+
+def _profile(spark: SparkSession, root: str, *families: str) -> DataFrame:
+    return P.profile(read_feed(spark, root, "ridership_feed"), families)
+
+
+def ridership_row_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Records with the expected 12 fields, and other non-header lines."""
+    return _profile(spark, root, "row_widths")
+
+
+def ridership_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and present values per raw column."""
+    return _profile(spark, root, "missing_values")
+
+
+def ridership_timestamp_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamp validity, and valid timestamps by hour, date and weekday."""
+    return _profile(spark, root, "timestamp_profile")
+
+
+def ridership_value_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Frequencies of raw mode, borough, payment method, fare class and station name."""
+    return _profile(spark, root, "value_distributions")
+
+
+def ridership_count_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Validity, sums and bins of raw ridership and transfer counts."""
+    return _profile(spark, root, "count_profile")
+
+
+def ridership_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Raw coordinates inside or outside the city's bounding box."""
+    return _profile(spark, root, "coordinate_check")
+
+
+def ridership_station_id_check(spark: SparkSession, root: str) -> DataFrame:
+    """Station id validity and records per valid id."""
+    return _profile(spark, root, "station_id_check")
+
+
+def ridership_duplicate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Records per raw hour-station-payment-fare key."""
+    return _profile(spark, root, "duplicate_check")
+
+
+def ridership_profile_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The whole profile in one scan of the feed."""
+    return P.profile(read_feed(spark, root, "ridership_feed"))
+
+
+def ridership_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """The profile ordered for reading, long categories cut to their ends."""
+    return P.profile_report(ridership_profile_metrics(spark, root))

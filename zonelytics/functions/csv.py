@@ -20,7 +20,7 @@ Two dialects are supported:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field of the doubled-quote dialect with the comma before it.  The line is
@@ -83,3 +83,18 @@ def quote_count(line: Column | str) -> Column:
     """Number of ``"`` characters in a line."""
     line = F.col(line) if isinstance(line, str) else line
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+
+
+def with_fields(df: DataFrame, line: str = "line", dialect: str = "doubled", out: str = "f",
+                keep: tuple[str, ...] | None = None, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Add the fields of ``line`` as ``out`` (``array<string>``), split once per row.
+
+    The array comes out of a generator (``explode`` of a one-element array, so
+    one row per input row).  Spark never pushes a filter on a generator's
+    output below it, so however many later filters and columns read the
+    fields, the regular-expression split runs once per line.  Without the
+    generator a filter on a derived column is rewritten onto the raw line and
+    repeats the split for every field it touches.
+    """
+    cols = list(keep) if keep is not None else df.columns
+    return df.select(*cols, *extra, F.explode(F.array(split_fields(line, dialect))).alias(out))

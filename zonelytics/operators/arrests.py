@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.functions.csv import parses, split_fields
+from zonelytics.functions.csv import parses, with_fields
 from zonelytics.functions.parsing import (
     ARREST_NULL_TOKENS,
     parse_timestamp_ntz,
@@ -84,12 +84,9 @@ def _parse_date(value):
 
 def parse_arrests(feed: DataFrame) -> DataFrame:
     """Tokenise and type every arrest line; ``stage_reason`` covers the checks before the zone join."""
-    tokens = feed.select(
-        "file_name", "line_no", "loaded_at", "line",
-        F.col("line").startswith(HEADER_PREFIX).alias("is_header"),
-        parses("line", "backslash").alias("parses"),
-        split_fields("line", "backslash").alias("f"),
-    )
+    tokens = with_fields(feed, "line", "backslash", keep=("file_name", "line_no", "loaded_at", "line"),
+                         extra=(F.col("line").startswith(HEADER_PREFIX).alias("is_header"),
+                                parses("line", "backslash").alias("parses")))
     raw = {name: _missing_to_null(F.get(F.col("f"), i)) for i, name in enumerate(ARREST_FIELDS)}
     lat_raw, lon_raw = raw["Latitude"], raw["Longitude"]
     lat = strip_ctl(lat_raw).try_cast("double")

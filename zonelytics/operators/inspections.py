@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelytics.functions.csv import quote_count, split_fields
+from zonelytics.functions.csv import quote_count, with_fields
 from zonelytics.functions.parsing import is_finite, parse_date, strip_ctl
 
 # Field names of a raw inspection record, in file order (the first 18 are used).
@@ -61,11 +61,8 @@ def impute_grade(grade, score):
 
 def parse_inspections(feed: DataFrame) -> DataFrame:
     """Tokenise and type every inspection line; ``reason`` is NULL for kept rows."""
-    tokens = feed.select(
-        "file_name", "line_no", "loaded_at", "line",
-        quote_count("line").alias("quotes"),
-        split_fields("line", "doubled").alias("f"),
-    )
+    tokens = with_fields(feed, "line", "doubled", keep=("file_name", "line_no", "loaded_at", "line"),
+                         extra=(quote_count("line").alias("quotes"),))
     score_value = _field(13).try_cast("double")
     typed = tokens.select(
         "file_name", "line_no", "loaded_at", "line", "quotes",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelytics.functions.csv import split_fields
+from zonelytics.functions.csv import with_fields
 from zonelytics.functions.parsing import (
     empty_to_null,
     parse_count,
@@ -55,7 +55,7 @@ def parse_ridership(feed: DataFrame) -> DataFrame:
     Keeps ``file_name``, ``line_no``, ``loaded_at`` and ``line`` so rejected
     lines can be quarantined as received.
     """
-    tokens = feed.select("file_name", "line_no", "loaded_at", "line", split_fields("line").alias("f"))
+    tokens = with_fields(feed, "line", "doubled", keep=("file_name", "line_no", "loaded_at", "line"))
 
     def field(i: int):
         return F.get(F.col("f"), i)

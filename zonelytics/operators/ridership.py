@@ -101,7 +101,7 @@ def dedupe_earliest(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*DEDUPE_KEY).agg(best).select(*DEDUPE_KEY, "best.*")
 
 
-def _to_clean(rows: DataFrame, zones: DataFrame) -> DataFrame:
+def to_clean(rows: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ts = F.col("transit_timestamp")
     return (
         rows.join(zones.select("latitude", "longitude", "zipcode"), ["latitude", "longitude"], "left")
@@ -115,7 +115,7 @@ def _to_clean(rows: DataFrame, zones: DataFrame) -> DataFrame:
             empty_to_null("borough_raw").alias("borough"),
             empty_to_null(F.lower("payment_raw")).alias("payment_method"),
             empty_to_null("fare_raw").alias("fare_class"),
-            "ridership", "transfers", "latitude", "longitude", "zipcode",
+            "ridership", "transfers", "latitude", "longitude", "zipcode", *extra,
         )
     )
 
@@ -124,7 +124,7 @@ def clean_ridership(feed: DataFrame, centroids: DataFrame) -> DataFrame:
     """Typed, ZIP-tagged ridership records, one per (hour, station, payment method, fare class)."""
     winners = dedupe_earliest(_candidates(parse_ridership(feed)))
     zones = nearest_zone(winners, centroids)
-    return _to_clean(winners, zones)
+    return to_clean(winners, zones)
 
 
 def station_nearest_zip(feed: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -157,4 +157,4 @@ def rejects_from_ranked(ranked: DataFrame) -> DataFrame:
 def clean_from_ranked(ranked: DataFrame, centroids: DataFrame) -> DataFrame:
     """Clean rows from the output of ``rank_deliveries`` (shares its shuffle with the rejects)."""
     winners = ranked.where(F.col("reason").isNull() & (F.col("delivery") == 1))
-    return _to_clean(winners, nearest_zone(winners, centroids))
+    return to_clean(winners, nearest_zone(winners, centroids))

@@ -167,7 +167,11 @@ def arrest_rejects(feed: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def arrest_audit(feed: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Lines read, rows kept and rows rejected, in one pass over the located lines."""
-    located = locate_arrests(parse_arrests(feed), boundaries)
+    return audit_located(locate_arrests(parse_arrests(feed), boundaries))
+
+
+def audit_located(located: DataFrame) -> DataFrame:
+    """Audit counts from the output of ``locate_arrests``."""
     return located.agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(F.col("reason").isNull()).alias("rows_kept"),
@@ -224,3 +228,26 @@ def arrest_stats_report(clean: DataFrame) -> DataFrame:
     top = top_age_group(clean).select(
         F.concat(F.lit("AGE_GROUP_MAX:"), F.col("age_group")).alias("label"), F.col("arrest_count").alias("value"))
     return by_boro.unionByName(by_zip).unionByName(misd).unionByName(by_sex).unionByName(top)
+
+
+# --- keyed table: latest delivery per arrest key ----------------------------
+
+def latest_by_key(rows: DataFrame, key: str = "arrest_key", order: tuple[str, ...] = ARRIVAL_COLUMNS) -> DataFrame:
+    """One row per key: the one delivered last by ``order``.
+
+    A hash aggregate of ``max(struct(order..., payload...))`` with a map-side
+    partial step; the columns of ``order`` are kept.
+    """
+    payload = [c for c in rows.columns if c != key and c not in order]
+    latest = F.max(F.struct(*order, *payload)).alias("latest")
+    return rows.groupBy(key).agg(latest).select(key, *[f"latest.{c}" for c in (*order, *payload)])
+
+
+def arrests_merge_by_key(feed: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Clean arrests keyed by arrest key, the latest delivered row of each key.
+
+    Equal to merging the files one by one in arrival order: rejected lines
+    never reach the table, so a rejected redelivery leaves the earlier row.
+    """
+    keyed = latest_by_key(clean_arrests(feed, boundaries, with_arrival=True))
+    return keyed.select(*CLEAN_COLUMNS)

@@ -90,7 +90,7 @@ def parse_inspections(feed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def _to_clean(parsed: DataFrame) -> DataFrame:
+def to_clean(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "inspection_date", "camis", "dba", "boro", "building", "street", "zipcode", "phone",
         "cuisine_description", "action", "violation_code", "violation_description", "critical_flag",
@@ -102,7 +102,7 @@ def _to_clean(parsed: DataFrame) -> DataFrame:
 
 def clean_inspections(feed: DataFrame) -> DataFrame:
     """Typed violation rows with an imputed grade; one row per kept line."""
-    return _to_clean(parse_inspections(feed).where(F.col("reason").isNull()))
+    return to_clean(parse_inspections(feed).where(F.col("reason").isNull()))
 
 
 def inspection_rejects(feed: DataFrame) -> DataFrame:
@@ -113,7 +113,11 @@ def inspection_rejects(feed: DataFrame) -> DataFrame:
 
 def inspection_audit(feed: DataFrame) -> DataFrame:
     """Non-empty lines read, rows kept and lines dropped per reason, each reason present."""
-    parsed = parse_inspections(feed)
+    return audit_parsed(parse_inspections(feed))
+
+
+def audit_parsed(parsed: DataFrame) -> DataFrame:
+    """Audit counts from the output of ``parse_inspections``."""
     metrics = ["lines_read", "kept", *[r for r in REJECT_REASONS if r != "empty"]]
     aggs = [F.count_if(F.col("reason").isNull() | (F.col("reason") != "empty")).alias("lines_read"),
             F.count_if(F.col("reason").isNull()).alias("kept")]

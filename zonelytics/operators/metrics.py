@@ -204,3 +204,34 @@ def cuisine_rank_by_zip(inspections: DataFrame) -> DataFrame:
 def dominant_cuisine_ranked(inspections: DataFrame) -> DataFrame:
     return (cuisine_rank_by_zip(inspections).where(F.col("rank_in_zip") == 1)
             .select("zipcode", F.col("cuisine_description").alias("dominant_cuisine"), "restaurant_count"))
+
+
+# --- approximate distinct counts ---------------------------------------------
+
+# Relative standard deviation of the HyperLogLog++ sketches.  At 1% almost every
+# estimate lands within 5% of the exact count; small counts are counted exactly
+# by the sketch's sparse mode.
+APPROX_RSD = 0.01
+
+
+def approx_zip_distinct_counts(ridership: DataFrame, reviews: DataFrame, inspections: DataFrame,
+                               rsd: float = APPROX_RSD) -> DataFrame:
+    """Per-ZIP sketch estimates of stations, hotels, restaurants and cuisines.
+
+    Each estimate is a fixed-size HyperLogLog++ buffer merged map-side, so,
+    unlike an exact distinct count, no per-ZIP set of ids is shuffled or held
+    in memory.  The three per-ZIP results (one row per ZIP each) are joined
+    with full outer joins; a column is NULL where its source has no row.
+    """
+    stations = with_zip_int(ridership).groupBy("zip_int").agg(
+        F.approx_count_distinct("station_id", rsd).alias("approx_station_count"))
+    hotels = with_zip_int(reviews).groupBy("zip_int").agg(
+        F.approx_count_distinct("offering_id", rsd).alias("approx_hotel_count"))
+    dining = with_zip_int(inspections).groupBy("zip_int").agg(
+        F.approx_count_distinct("camis", rsd).alias("approx_restaurant_count"),
+        F.approx_count_distinct("cuisine_description", rsd).alias("approx_cuisine_diversity"))
+    return (
+        stations.join(hotels, "zip_int", "full").join(dining, "zip_int", "full")
+        .select("zip_int", "approx_station_count", "approx_hotel_count", "approx_restaurant_count",
+                "approx_cuisine_diversity")
+    )

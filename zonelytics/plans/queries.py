@@ -21,6 +21,8 @@ from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
 from zonelytics.operators.spatial import boundary_summary
 from zonelytics.plans import dashboards as D
+from zonelytics.plans.refresh import refresh_all
+from zonelytics.session import checkpoint_root
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 
@@ -83,6 +85,11 @@ def boundary_polygons(spark: SparkSession, root: str) -> DataFrame:
     return boundary_summary(read_boundaries(spark, root))
 
 
+def arrests_merge_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Clean arrests keyed by arrest key, the latest delivery of each key."""
+    return A.arrests_merge_by_key(read_feed(spark, root, "arrest_feed"), read_boundaries(spark, root))
+
+
 def arrest_audit(spark: SparkSession, root: str) -> DataFrame:
     return A.arrest_audit(read_feed(spark, root, "arrest_feed"), read_boundaries(spark, root))
 
@@ -297,3 +304,24 @@ def ridership_profile_metrics(spark: SparkSession, root: str) -> DataFrame:
 def ridership_profile_report(spark: SparkSession, root: str) -> DataFrame:
     """The profile ordered for reading, long categories cut to their ends."""
     return P.profile_report(ridership_profile_metrics(spark, root))
+
+
+# --- sketches -------------------------------------------------------------------
+
+def approx_zip_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ZIP HyperLogLog estimates of stations, hotels, restaurants and cuisines."""
+    return M.approx_zip_distinct_counts(ridership_table(spark, root), reviews_table(spark, root),
+                                        inspections_table(spark, root))
+
+
+# --- full refresh ----------------------------------------------------------------
+
+def output_root(spark: SparkSession) -> str:
+    """Folder the refresh writes to: ``spark.zonelytics.output.dir``, else under the checkpoint folder."""
+    configured = spark.conf.get("spark.zonelytics.output.dir", None)
+    return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/zonelytics-refresh"
+
+
+def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Clean all feeds, rebuild and export both dashboards; row count of each main table."""
+    return refresh_all(spark, root, output_root(spark))

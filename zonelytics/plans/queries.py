@@ -17,12 +17,12 @@ from zonelytics.operators import inspections as I
 from zonelytics.operators import metrics as M
 from zonelytics.operators import profiling as P
 from zonelytics.operators import rankings as K
+from zonelytics.operators import review_rating as RR
 from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
 from zonelytics.operators.spatial import boundary_summary
 from zonelytics.plans import dashboards as D
 from zonelytics.plans.refresh import refresh_all
-from zonelytics.session import checkpoint_root
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 
@@ -317,11 +317,29 @@ def approx_zip_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- full refresh ----------------------------------------------------------------
 
 def output_root(spark: SparkSession) -> str:
-    """Folder the refresh writes to: ``spark.zonelytics.output.dir``, else under the checkpoint folder."""
+    """Folder the refresh writes to.
+
+    ``spark.zonelytics.output.dir`` when set; otherwise a folder under the
+    session's shared checkpoint folder; otherwise under the session's table
+    warehouse, where Spark keeps managed tables.
+    """
     configured = spark.conf.get("spark.zonelytics.output.dir", None)
-    return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/zonelytics-refresh"
+    if configured:
+        return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = shared or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/zonelytics-refresh"
 
 
 def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """Clean all feeds, rebuild and export both dashboards; row count of each main table."""
     return refresh_all(spark, root, output_root(spark))
+
+
+# --- review rating model ----------------------------------------------------------
+
+def review_overall_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the rating model on training reviews, save it, predict held-out reviews."""
+    docs = read_feed(spark, root, "review_docs")
+    model_path = f"{output_root(spark)}/models/review_overall"
+    return RR.train_and_predict(R.clean_reviews(docs, with_arrival=True), model_path=model_path)

@@ -1,0 +1,161 @@
+"""Plain-Python versions of the parsing and profiling rules, used as test oracles.
+
+They run row by row on the driver over small test tables only; the library
+never uses them.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from datetime import datetime
+
+RIDERSHIP_FIELDS = (
+    "transit_timestamp", "transit_mode", "station_complex_id", "station_complex", "borough",
+    "payment_method", "fare_class_category", "ridership", "transfers", "latitude", "longitude",
+    "georeference",
+)
+
+
+def split_doubled(line: str) -> list[str]:
+    """Fields of a CSV line with ``"`` quotes and doubled inner quotes."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf, closed = i + 1, [], False
+            while j < n:
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    closed, j = True, j + 1
+                    break
+                buf.append(line[j])
+                j += 1
+            if closed:
+                k = line.find(",", j)
+                k = n if k < 0 else k
+                buf.append(line[j:k])
+                j = k
+            fields.append("".join(buf))
+            i = j
+        else:
+            k = line.find(",", i)
+            k = n if k < 0 else k
+            fields.append(line[i:k])
+            i = k
+        if i >= n:
+            return fields
+        i += 1
+        if i == n:
+            fields.append("")
+            return fields
+
+
+_DIGITS = re.compile(r"[+-]?[0-9]+")
+
+
+def _parse_ts(text: str):
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)", text)
+    if not m:
+        return None
+    mo, d, y, h, mi, s, ap = m.groups()
+    h = int(h)
+    if not 1 <= h <= 12:
+        return None
+    h = h % 12 + (12 if ap == "PM" else 0)
+    try:
+        return datetime(int(y), int(mo), int(d), h, int(mi), int(s))
+    except ValueError:
+        return None
+
+
+def _float(text: str):
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+def profile(lines: list[str]) -> Counter:
+    """The ridership profile as a Counter keyed by (category, key)."""
+    out = Counter()
+    for line in lines:
+        f = [x.strip() for x in split_doubled(line)]
+        if f[0] == "transit_timestamp":
+            continue
+        if len(f) != 12:
+            out["row_count_issue", "incomplete_rows"] += 1
+            continue
+        out["total_records", "count"] += 1
+        rec = dict(zip(RIDERSHIP_FIELDS, f))
+        for name, value in rec.items():
+            missing = value.lower() in ("", "null", "na", "n/a")
+            out["missing_values" if missing else "non_missing_values", name] += 1
+        ts_text = rec["transit_timestamp"]
+        if ts_text:
+            ts = _parse_ts(ts_text)
+            out["timestamp_validation", "valid" if ts else "invalid"] += 1
+            if ts:
+                out["hourly_distribution", f"{ts.hour:02d}"] += 1
+                out["daily_distribution", ts.strftime("%Y-%m-%d")] += 1
+                out["day_of_week", ts.strftime("%A")] += 1
+        for name, cat in (("transit_mode", "transit_mode_dist"), ("borough", "borough_dist"),
+                          ("payment_method", "payment_method_dist"), ("fare_class_category", "fare_class_dist"),
+                          ("station_complex", "station_dist")):
+            if rec[name]:
+                out[cat, rec[name]] += 1
+        for name in ("ridership", "transfers"):
+            text = rec[name]
+            if not text:
+                continue
+            cleaned = text.replace(",", "")
+            ok = bool(_DIGITS.fullmatch(cleaned))
+            out[f"{name}_validation", "valid" if ok else "invalid"] += 1
+            if not ok:
+                continue
+            v = int(cleaned)
+            out[f"{name}_sum", "total"] += v
+            if name == "ridership":
+                b = ("zero" if v == 0 else "low_1-10" if v <= 10 else "medium_11-50" if v <= 50
+                     else "high_51-200" if v <= 200 else "very_high_200+")
+                out["ridership_category", b] += 1
+                if v > 5000:
+                    out["ridership_outliers", "extremely_high"] += 1
+            else:
+                b = "no_transfers" if v == 0 else "low_1-5" if v <= 5 else "high_6+"
+                out["transfers_category", b] += 1
+        if rec["latitude"] and rec["longitude"]:
+            lat, lon = _float(rec["latitude"]), _float(rec["longitude"])
+            ok = lat is not None and lon is not None and 40 <= lat <= 41.5 and -75 <= lon <= -73
+            out["coordinate_validation", "valid" if ok else "invalid"] += 1
+        sid = rec["station_complex_id"]
+        if sid:
+            ok = bool(_DIGITS.fullmatch(sid))
+            out["station_id_validation", "valid" if ok else "invalid"] += 1
+            if ok:
+                out["unique_stations", sid] += 1
+        key = "|".join(rec[c] for c in ("transit_timestamp", "station_complex_id", "payment_method",
+                                         "fare_class_category"))
+        out["duplicate_check", key] += 1
+    # Sums can be zero while the key still occurs; keep every observed key.
+    return out
+
+
+def report(metrics: dict, limit: int = 20, edge: int = 5) -> list[tuple]:
+    """The profile report rows (position, category, key, count)."""
+    by_cat: dict[str, list] = {}
+    for (cat, key), count in metrics.items():
+        by_cat.setdefault(cat, []).append((key, count))
+    rows = []
+    if "non_missing_values" in by_cat:
+        rows += [("non_missing_values", k, c) for k, c in sorted(by_cat.pop("non_missing_values"))]
+    for cat in sorted(by_cat):
+        items = sorted(by_cat[cat], key=lambda kc: (-kc[1], kc[0]))
+        if len(items) > limit:
+            shown = items[:edge] + [(f"... [ {len(items) - 2 * edge} more items ] ...", 0)] + items[-edge:]
+        else:
+            shown = items
+        rows += [(cat, k, c) for k, c in shown]
+    return [(i, *r) for i, r in enumerate(rows, start=1)]

@@ -88,3 +88,21 @@ def test_review_rows_one_per_anchor_key(spark):
     assert set(rows) == {10, 11}
     assert rows[10].overall == 5.0 and rows[11].overall is None
     assert [r.review_id for r in R.clean_reviews(docs).collect()] == [10]
+
+
+def test_stats_report_equals_separate_counts(spark, odd):
+    clean = A.clean_arrests(read_feed(spark, odd, "arrest_feed"), read_boundaries(spark, odd))
+    got = {r.label: r.value for r in A.arrest_stats_report(clean).collect()}
+    want = {}
+    for r in A.arrests_by_borough_year(clean).collect():
+        want[f"BOROUGH_YEAR:{r.arrest_boro}:{r.year}"] = r.arrest_count
+    for r in A.arrests_by_zip(clean).collect():
+        want[f"ZIPCODE_TOTAL:{r.zipcode}"] = r.arrest_count
+    for r in A.misdemeanors_by_zip(clean).collect():
+        want[f"ZIPCODE_MISDEMEANOR:{r.zipcode}"] = r.misdemeanor_count
+    for r in A.arrests_by_sex_year(clean).collect():
+        want[f"GENDER_YEAR:{r.perp_sex}:{r.year}"] = r.arrest_count
+    for r in A.top_age_group(clean).collect():
+        want[f"AGE_GROUP_MAX:{r.age_group}"] = r.arrest_count
+    assert got == want
+    assert sum(v for k, v in got.items() if k.startswith("ZIPCODE_TOTAL:")) == clean.count()

@@ -213,21 +213,33 @@ def top_age_group(clean: DataFrame) -> DataFrame:
 
 
 def arrest_stats_report(clean: DataFrame) -> DataFrame:
-    """Labelled counts: borough-year, ZIP, misdemeanor ZIP, sex-year and the top age group."""
-    by_boro = arrests_by_borough_year(clean).select(
-        F.concat_ws(":", F.lit("BOROUGH_YEAR"), "arrest_boro", F.col("year").cast("string")).alias("label"),
-        F.col("arrest_count").alias("value"))
-    by_zip = arrests_by_zip(clean).select(
-        F.concat(F.lit("ZIPCODE_TOTAL:"), F.col("zipcode")).alias("label"), F.col("arrest_count").alias("value"))
-    misd = misdemeanors_by_zip(clean).select(
-        F.concat(F.lit("ZIPCODE_MISDEMEANOR:"), F.col("zipcode")).alias("label"),
-        F.col("misdemeanor_count").alias("value"))
-    by_sex = arrests_by_sex_year(clean).select(
-        F.concat_ws(":", F.lit("GENDER_YEAR"), "perp_sex", F.col("year").cast("string")).alias("label"),
-        F.col("arrest_count").alias("value"))
-    top = top_age_group(clean).select(
-        F.concat(F.lit("AGE_GROUP_MAX:"), F.col("age_group")).alias("label"), F.col("arrest_count").alias("value"))
-    return by_boro.unionByName(by_zip).unionByName(misd).unionByName(by_sex).unionByName(top)
+    """Labelled counts: borough-year, ZIP, misdemeanor ZIP, sex-year and the top age group.
+
+    One pass: every clean row emits its labels (up to four, plus its age
+    group) and a single ``groupBy(label)`` counts them with map-side partial
+    aggregation.  The top age group is then picked from the few age-group
+    counts.
+    """
+    year = F.year("arrest_date").cast("string")
+    sex = F.upper(F.col("perp_sex"))
+
+    def cell(label, when=None, kind="report"):
+        value = F.struct(F.lit(kind).alias("kind"), label.alias("label"))
+        return value if when is None else F.when(when, value)
+
+    cells = F.filter(F.array(
+        cell(F.concat_ws(":", F.lit("BOROUGH_YEAR"), "arrest_boro", year), F.col("arrest_boro").isNotNull()),
+        cell(F.concat(F.lit("ZIPCODE_TOTAL:"), F.col("zipcode"))),
+        cell(F.concat(F.lit("ZIPCODE_MISDEMEANOR:"), F.col("zipcode")), F.col("law_cat_cd") == "Misdemeanor"),
+        cell(F.concat_ws(":", F.lit("GENDER_YEAR"), sex, year), sex.isin("M", "F")),
+        cell(F.col("age_group"), F.col("age_group").isNotNull(), kind="age"),
+    ), lambda x: x.isNotNull())
+    counts = clean.select(F.inline(cells)).groupBy("kind", "label").agg(F.count(F.lit(1)).alias("value"))
+    ages = counts.where(F.col("kind") == "age")
+    best = ages.agg(F.min(F.struct((-F.col("value")).alias("neg"), "label")).alias("b"))
+    top = best.where(F.col("b").isNotNull()).select(
+        F.concat(F.lit("AGE_GROUP_MAX:"), F.col("b.label")).alias("label"), (-F.col("b.neg")).alias("value"))
+    return counts.where(F.col("kind") == "report").select("label", "value").unionByName(top)
 
 
 # --- keyed table: latest delivery per arrest key ----------------------------

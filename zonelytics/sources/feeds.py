@@ -30,11 +30,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing raw lines is CPU-bound, so a feed stored as one small file (one
+    Parquet row group gives one split) would be parsed by a single task.
+    Such a scan is spread round-robin over ``defaultParallelism`` partitions;
+    that shuffle moves only a small input.  A large feed already scans into
+    at least that many splits and is returned unchanged, so its raw lines are
+    never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed feed table (lines with their file, line number and landing time)."""
     if name not in FEED_TABLES:
         raise ValueError(f"not a feed table: {name}")
-    return read_table(spark, root, name)
+    return spread_narrow_scan(read_table(spark, root, name))
 
 
 def read_centroids(spark: SparkSession, root: str) -> DataFrame:

@@ -74,3 +74,16 @@ def test_satisfaction_index_matches_sql(clean):
     parts = D.satisfaction_components_by_zip(t["clean_ridership"], t["clean_reviews"], t["clean_inspections"],
                                              t["clean_arrests"])
     _same(parts.select("zip_int", "tourist_satisfaction_index"), con, S.SATISFACTION_INDEX_BY_ZIP_SQL)
+
+
+def test_analysis_metrics_match_sql(clean):
+    t, con = clean
+    rid, rev, ins, arr = t["clean_ridership"], t["clean_reviews"], t["clean_inspections"], t["clean_arrests"]
+    _same(M.zip_spine_modal(rid), con, S.ZIP_SPINE_MODAL_SQL)
+    _same(M.transit_detail(rid, year=2024), con, S.TRANSIT_DETAIL_2024_SQL)
+    _same(M.hotel_detail_by_zip(rev), con, S.HOTEL_DETAIL_BY_ZIP_SQL)
+    _same(M.restaurant_detail_by_zip_boro(ins), con, S.RESTAURANT_DETAIL_BY_ZIP_BORO_SQL)
+    _same(M.crime_detail_by_zip_boro(arr), con, S.CRIME_DETAIL_BY_ZIP_BORO_SQL)
+    _same(M.transit_patterns_by_zip_boro(rid), con, S.TRANSIT_PATTERNS_BY_ZIP_BORO_SQL)
+    _same(M.cuisine_rank_by_zip(ins), con, S.CUISINE_RANK_BY_ZIP_SQL)
+    _same(M.dominant_cuisine_ranked(ins), con, S.DOMINANT_CUISINE_RANKED_SQL)

@@ -87,3 +87,10 @@ def test_analysis_metrics_match_sql(clean):
     _same(M.transit_patterns_by_zip_boro(rid), con, S.TRANSIT_PATTERNS_BY_ZIP_BORO_SQL)
     _same(M.cuisine_rank_by_zip(ins), con, S.CUISINE_RANK_BY_ZIP_SQL)
     _same(M.dominant_cuisine_ranked(ins), con, S.DOMINANT_CUISINE_RANKED_SQL)
+
+
+def test_neighborhood_analytics_matches_sql(clean):
+    t, con = clean
+    view = D.neighborhood_analytics(t["clean_ridership"], t["clean_reviews"], t["clean_inspections"],
+                                    t["clean_arrests"])
+    _same(view, con, S.NEIGHBORHOOD_ANALYTICS_SQL)

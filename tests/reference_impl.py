@@ -6,6 +6,7 @@ never uses them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from datetime import datetime
@@ -159,3 +160,75 @@ def report(metrics: dict, limit: int = 20, edge: int = 5) -> list[tuple]:
             shown = items
         rows += [(cat, k, c) for k, c in shown]
     return [(i, *r) for i, r in enumerate(rows, start=1)]
+
+
+_NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+_SPECIAL = {"nan": float("nan"), "inf": float("inf"), "+inf": float("inf"), "-inf": float("-inf"),
+            "infinity": float("inf"), "+infinity": float("inf"), "-infinity": float("-inf")}
+
+
+def parse_double(text: str):
+    text = text.strip()
+    if text.lower() in _SPECIAL:
+        return _SPECIAL[text.lower()]
+    return float(text) if _NUMBER.fullmatch(text) else None
+
+
+def parse_count(text: str):
+    cleaned = text.replace(",", "").strip()
+    return int(cleaned) if _DIGITS.fullmatch(cleaned) else None
+
+
+def clean_ridership(rows, centroids):
+    """Clean ridership rows from (loaded_at, file_name, line_no, line) tuples and (zipcode, lat, lon) tuples."""
+    best = {}
+    for loaded_at, file_name, line_no, line in rows:
+        f = split_doubled(line)
+        if f[0] == "transit_timestamp" or len(f) != 12:
+            continue
+        ts = _parse_ts(f[0].strip())
+        rid, tra = parse_count(f[7]), parse_count(f[8])
+        lat, lon = parse_double(f[9]), parse_double(f[10])
+        if ts is None or rid is None or tra is None or lat is None or lon is None:
+            continue
+        key = (ts, f[2], f[5], f[6])
+        order = (loaded_at, file_name, line_no)
+        if key not in best or order < best[key][0]:
+            best[key] = (order, f, ts, rid, tra, lat, lon)
+    out = []
+    for _, f, ts, rid, tra, lat, lon in best.values():
+        if math.isfinite(lat) and math.isfinite(lon):
+            zipcode = min(((lat - c_lat) ** 2 + (lon - c_lon) ** 2, z) for z, c_lat, c_lon in centroids)[1]
+        else:
+            zipcode = "00000"
+        out.append((ts, ts.year, ts.month, ts.day, ts.hour, ts.strftime("%A"), f[1].lower() or None,
+                    f[2] or None, f[3] or None, f[4] or None, f[5].lower() or None, f[6] or None,
+                    rid, tra, lat, lon, zipcode))
+    return out
+
+
+def clean_inspections(lines):
+    """Clean inspection rows from raw lines, by the documented rules."""
+    out = []
+    for line in lines:
+        if line == "" or line.count('"') % 2 == 1:
+            continue
+        raw = split_doubled(line)
+        if raw[0].startswith("CAMIS") or len(raw) < 18:
+            continue
+        f = [x.strip() for x in raw[:18]]
+        score = parse_double(f[13]) if f[13] else None
+        if score is None or not math.isfinite(score):
+            continue
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", f[8])
+        try:
+            day = datetime(int(m.group(3)), int(m.group(1)), int(m.group(2))).date() if m else None
+        except ValueError:
+            day = None
+        if day is None or day < datetime(2015, 1, 1).date() or not f[5] or not f[10]:
+            continue
+        grade = f[14] or (None if score < 0 else "A" if score <= 13 else "B" if score <= 27 else "C")
+        text = [v or None for v in f]
+        out.append((day, text[0], text[1], text[2], text[3], text[4], text[5], f[6] or "0", text[7], text[9],
+                    text[10], text[11], text[12], int(score), grade, text[17]))
+    return out

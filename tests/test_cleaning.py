@@ -106,3 +106,31 @@ def test_stats_report_equals_separate_counts(spark, odd):
         want[f"AGE_GROUP_MAX:{r.age_group}"] = r.arrest_count
     assert got == want
     assert sum(v for k, v in got.items() if k.startswith("ZIPCODE_TOTAL:")) == clean.count()
+
+
+def test_clean_ridership_matches_reference(spark, small, odd):
+    import math
+
+    from reference_impl import clean_ridership as reference_clean
+
+    def norm(row):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    for root in (small, odd):
+        feed = read_feed(spark, root, "ridership_feed")
+        rows = [tuple(r) for r in feed.select("loaded_at", "file_name", "line_no", "line").collect()]
+        cents = [tuple(r) for r in read_centroids(spark, root).collect()]
+        got = sorted((norm(tuple(r)) for r in T.clean_ridership(feed, read_centroids(spark, root)).collect()),
+                     key=repr)
+        want = sorted((norm(r) for r in reference_clean(rows, cents)), key=repr)
+        assert got == want
+
+
+def test_clean_inspections_matches_reference(spark, small, odd):
+    from reference_impl import clean_inspections as reference_clean
+
+    for root in (small, odd):
+        feed = read_feed(spark, root, "inspection_feed")
+        lines = [r.line for r in feed.select("line").collect()]
+        got = sorted((tuple(r) for r in I.clean_inspections(feed).collect()), key=repr)
+        assert got == sorted(reference_clean(lines), key=repr)

@@ -6,6 +6,7 @@ never uses them.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -232,3 +233,57 @@ def clean_inspections(lines):
         out.append((day, text[0], text[1], text[2], text[3], text[4], text[5], f[6] or "0", text[7], text[9],
                     text[10], text[11], text[12], int(score), grade, text[17]))
     return out
+
+
+REVIEW_COLUMNS = (
+    ("title", "string", "title"), ("text", "string", "text"), ("offering_id", "bigint", "offering_id"),
+    ("num_helpful_votes", "bigint", "num_helpful_votes"), ("review_id", "bigint", "review_id"),
+    ("hotel_class", "double", "hotel_class"), ("region_id", "bigint", "region_id"), ("url", "string", "url"),
+    ("type", "string", "type"), ("name", "string", "name"), ("region", "string", "region"),
+    ("locality", "string", "locality"), ("street_address", "string", "street-address"),
+    ("zipcode", "string", "zipcode"), ("date_reviewed", "bigint", "date_reviewed"),
+    ("date_stayed", "bigint", "date_stayed"), ("service", "double", "service"),
+    ("cleanliness", "double", "cleanliness"), ("overall", "double", "overall"),
+    ("value_rating", "double", "value"), ("location_rating", "double", "location"),
+    ("sleep_quality", "double", "sleep_quality"), ("rooms", "double", "rooms"),
+    ("full_address", "string", "full_address"),
+)
+
+
+def _json_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v)
+
+
+def _cast(text, kind):
+    if text is None or kind == "string":
+        return text
+    value = parse_double(text)
+    if kind == "double":
+        return value
+    if value is None or not math.isfinite(value) or abs(value) >= 2 ** 63:
+        return None
+    return int(value)
+
+
+def review_rows_all(docs):
+    """Typed review rows of every parsable document with a text column."""
+    out = []
+    for doc in docs:
+        try:
+            obj = json.loads(doc)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not isinstance(obj.get("text"), dict):
+            continue
+        for key in obj["text"]:
+            row = []
+            for _, kind, src in REVIEW_COLUMNS:
+                column = obj.get(src)
+                text = _json_text(column.get(key)) if isinstance(column, dict) else None
+                row.append(_cast(text or None, kind))
+            out.append(tuple(row))
+    return out

@@ -134,3 +134,18 @@ def test_clean_inspections_matches_reference(spark, small, odd):
         lines = [r.line for r in feed.select("line").collect()]
         got = sorted((tuple(r) for r in I.clean_inspections(feed).collect()), key=repr)
         assert got == sorted(reference_clean(lines), key=repr)
+
+
+def test_review_rows_match_reference(spark, small, odd):
+    import math
+
+    from reference_impl import review_rows_all as reference_rows
+
+    def norm(row):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    for root in (small, odd):
+        docs = read_feed(spark, root, "review_docs")
+        got = sorted((norm(tuple(r)) for r in R.review_rows_all(docs).collect()), key=repr)
+        want = sorted((norm(r) for r in reference_rows([r.doc for r in docs.select("doc").collect()])), key=repr)
+        assert got == want

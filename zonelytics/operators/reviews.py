@@ -71,24 +71,20 @@ def raw_review_rows(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
 
     Empty strings and JSON nulls are NULL; absent columns and keys are NULL.
     Carries the document's ``file_name``, ``line_no`` and ``loaded_at``.
+
+    A document is one input row, so its reviews are assembled in the task
+    that parsed it: the keys of the ``text`` column are exploded and every
+    other column is a map lookup by that key.  No shuffle is needed however
+    many reviews a document holds.
     """
     ok = classify_docs(docs, doc_col).where(F.col("doc_status") == "ok")
-    cells = ok.select(
-        "file_name", "line_no", "loaded_at",
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("col"), F.col("d")[c].alias("cells")) for c in DOC_COLUMNS
-        ])),
-    ).select("file_name", "line_no", "loaded_at", "col", F.explode("cells").alias("row_key", "value"))
-    values = [
-        F.max(F.when((F.col("col") == c) & (F.col("value") != ""), F.col("value"))).alias(_raw(c))
-        for c in DOC_COLUMNS
-    ]
-    return (
-        cells.groupBy("file_name", "line_no", "row_key")
-        .agg(F.max("loaded_at").alias("loaded_at"), F.max(F.col("col") == ANCHOR).alias("anchored"), *values)
-        .where(F.col("anchored"))
-        .drop("anchored")
-    )
+    keyed = ok.select("file_name", "line_no", "loaded_at", "d",
+                      F.explode(F.map_keys(F.col(f"d.{ANCHOR}"))).alias("row_key"))
+    values = []
+    for c in DOC_COLUMNS:
+        value = F.try_element_at(F.col("d")[c], F.col("row_key"))
+        values.append(F.when(value != "", value).alias(_raw(c)))
+    return keyed.select("file_name", "line_no", "row_key", "loaded_at", *values)
 
 
 def _typed(raw_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

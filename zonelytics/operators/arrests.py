@@ -87,7 +87,15 @@ def parse_arrests(feed: DataFrame) -> DataFrame:
     tokens = with_fields(feed, "line", "backslash", keep=("file_name", "line_no", "loaded_at", "line"),
                          extra=(F.col("line").startswith(HEADER_PREFIX).alias("is_header"),
                                 parses("line", "backslash").alias("parses")))
-    raw = {name: _missing_to_null(F.get(F.col("f"), i)) for i, name in enumerate(ARREST_FIELDS)}
+    # The null-normalised raw fields come out of a generator, as finished
+    # columns: the typed expressions and the reject checks below read them
+    # many times, and a filter pushed into this projection would otherwise
+    # repeat the normalisation for every reference.
+    fields = F.struct(*[_missing_to_null(F.get(F.col("f"), i)).alias(f"raw_{i}")
+                        for i in range(len(ARREST_FIELDS))])
+    tokens = tokens.select("file_name", "line_no", "loaded_at", "line", "is_header", "parses",
+                           F.size("f").alias("width"), F.inline(F.array(fields)))
+    raw = {name: F.col(f"raw_{i}") for i, name in enumerate(ARREST_FIELDS)}
     lat_raw, lon_raw = raw["Latitude"], raw["Longitude"]
     lat = strip_ctl(lat_raw).try_cast("double")
     lon = strip_ctl(lon_raw).try_cast("double")
@@ -95,8 +103,7 @@ def parse_arrests(feed: DataFrame) -> DataFrame:
                 & lat.isNotNull() & lon.isNotNull())
     age_group, age_min, age_max = _age_columns(raw["AGE_GROUP"])
     typed = tokens.select(
-        "file_name", "line_no", "loaded_at", "line", "is_header", "parses",
-        F.size("f").alias("width"),
+        "file_name", "line_no", "loaded_at", "line", "is_header", "parses", "width",
         raw["ARREST_KEY"].alias("arrest_key"),
         _parse_date(raw["ARREST_DATE"]).alias("arrest_date"),
         raw["OFNS_DESC"].alias("ofns_desc"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.operators import arrests as A
 from zonelytics.operators import inspections as I
+from zonelytics.operators import metrics as M
 from zonelytics.operators import profiling as P
 from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
@@ -81,20 +82,59 @@ def refresh_reviews(spark: SparkSession, root: str, out: str) -> None:
     replace_table(R.review_audit(docs), f"{out}/side/review_audit")
 
 
+def _metric_tables(ridership: DataFrame, reviews: DataFrame, inspections: DataFrame,
+                   arrests: DataFrame) -> dict[str, dict[str, DataFrame]]:
+    """Each dashboard's intermediate tables, by family."""
+    return {
+        "master": {
+            "zip_spine": M.zip_spine_master(ridership),
+            "transit_stats": M.transit_stats_by_zip(ridership),
+            "leisure_ratio": M.leisure_ratio_by_zip(ridership),
+            "hotel_stats": M.hotel_stats_by_zip(reviews),
+            "restaurant_stats": M.restaurant_stats_by_zip(inspections),
+            "crime_stats": M.crime_stats_by_zip(arrests),
+            "cuisine_counts": M.cuisine_counts_by_zip(inspections),
+            "dominant_cuisine": M.dominant_cuisine_master(inspections),
+        },
+        "analysis": {
+            "zip_spine": M.zip_spine_modal(ridership),
+            "transit_detail": M.transit_detail(ridership, 2024),
+            "hotel_detail": M.hotel_detail_by_zip(reviews),
+            "restaurant_detail": M.restaurant_detail_by_zip_boro(inspections),
+            "crime_detail": M.crime_detail_by_zip_boro(arrests),
+            "transit_patterns": M.transit_patterns_by_zip_boro(ridership),
+            "cuisine_rank": M.cuisine_rank_by_zip(inspections),
+            "dominant_cuisine": M.dominant_cuisine_ranked(inspections),
+        },
+    }
+
+
 def refresh_dashboards(spark: SparkSession, out: str) -> None:
-    """Rebuild both dashboards from the written clean tables; tables, views and exports kept apart."""
+    """Rebuild both dashboards from the written clean tables.
+
+    Each family's tables are written under its own folder (``master/`` and
+    ``analysis/``) and registered as views with the family as prefix, so the
+    two dashboards never share or overwrite a table.  Both dashboards are
+    exported as headerless CSV.
+    """
     clean = [spark.read.parquet(f"{out}/{name}") for name in CLEAN_TABLES]
     ridership, arrests, inspections, reviews = clean
+    for family, tables in _metric_tables(ridership, reviews, inspections, arrests).items():
+        for name, frame in tables.items():
+            replace_table(frame, f"{out}/{family}/{name}")
+            spark.read.parquet(f"{out}/{family}/{name}").createOrReplaceTempView(f"{family}_{name}")
     built = {
-        "master": D.master_dashboard(ridership, reviews, inspections, arrests),
-        "analysis": D.analysis_dashboard(ridership, reviews, inspections, arrests),
+        "master/master_dashboard": D.master_dashboard(ridership, reviews, inspections, arrests),
+        "analysis/neighborhood_analytics": D.neighborhood_analytics(ridership, reviews, inspections, arrests),
+        "analysis/analysis_dashboard": D.analysis_dashboard(ridership, reviews, inspections, arrests),
     }
-    for family, frame in built.items():
-        table = f"{out}/{family}/{family}_dashboard"
-        replace_table(frame, table)
-        written = spark.read.parquet(table)
-        written.createOrReplaceTempView(f"{family}_dashboard")
-        export_directory(written, f"{out}/exports/{family}_dashboard")
+    for path, frame in built.items():
+        name = path.split("/")[1]
+        replace_table(frame, f"{out}/{path}")
+        written = spark.read.parquet(f"{out}/{path}")
+        written.createOrReplaceTempView(name)
+        if name.endswith("_dashboard"):
+            export_directory(written, f"{out}/exports/{name}")
 
 
 def refresh_all(spark: SparkSession, root: str, out: str) -> DataFrame:

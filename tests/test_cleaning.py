@@ -108,10 +108,10 @@ def test_stats_report_equals_separate_counts(spark, odd):
     assert sum(v for k, v in got.items() if k.startswith("ZIPCODE_TOTAL:")) == clean.count()
 
 
-def test_clean_ridership_matches_reference(spark, small, odd):
+def test_clean_ridership_matches_oracle(spark, small, odd):
     import math
 
-    from reference_impl import clean_ridership as reference_clean
+    from oracle import clean_ridership as oracle_clean
 
     def norm(row):
         return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
@@ -122,24 +122,24 @@ def test_clean_ridership_matches_reference(spark, small, odd):
         cents = [tuple(r) for r in read_centroids(spark, root).collect()]
         got = sorted((norm(tuple(r)) for r in T.clean_ridership(feed, read_centroids(spark, root)).collect()),
                      key=repr)
-        want = sorted((norm(r) for r in reference_clean(rows, cents)), key=repr)
+        want = sorted((norm(r) for r in oracle_clean(rows, cents)), key=repr)
         assert got == want
 
 
-def test_clean_inspections_matches_reference(spark, small, odd):
-    from reference_impl import clean_inspections as reference_clean
+def test_clean_inspections_matches_oracle(spark, small, odd):
+    from oracle import clean_inspections as oracle_clean
 
     for root in (small, odd):
         feed = read_feed(spark, root, "inspection_feed")
         lines = [r.line for r in feed.select("line").collect()]
         got = sorted((tuple(r) for r in I.clean_inspections(feed).collect()), key=repr)
-        assert got == sorted(reference_clean(lines), key=repr)
+        assert got == sorted(oracle_clean(lines), key=repr)
 
 
-def test_review_rows_match_reference(spark, small, odd):
+def test_review_rows_match_oracle(spark, small, odd):
     import math
 
-    from reference_impl import review_rows_all as reference_rows
+    from oracle import review_rows_all as oracle_rows
 
     def norm(row):
         return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in row)
@@ -147,5 +147,5 @@ def test_review_rows_match_reference(spark, small, odd):
     for root in (small, odd):
         docs = read_feed(spark, root, "review_docs")
         got = sorted((norm(tuple(r)) for r in R.review_rows_all(docs).collect()), key=repr)
-        want = sorted((norm(r) for r in reference_rows([r.doc for r in docs.select("doc").collect()])), key=repr)
+        want = sorted((norm(r) for r in oracle_rows([r.doc for r in docs.select("doc").collect()])), key=repr)
         assert got == want

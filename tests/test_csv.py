@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from reference_impl import split_doubled
+from oracle import split_doubled
 from zonelytics.functions.csv import split_fields, with_fields
 from zonelytics.sources.feeds import read_feed
 
@@ -26,11 +26,11 @@ def _split(spark, lines, dialect="doubled"):
     return [r.f for r in df.select(split_fields("line", dialect).alias("f")).collect()]
 
 
-def test_doubled_dialect_matches_reference_on_odd_lines(spark):
+def test_doubled_dialect_matches_oracle_on_odd_lines(spark):
     assert _split(spark, ODD_LINES) == [split_doubled(line) for line in ODD_LINES]
 
 
-def test_doubled_dialect_matches_reference_on_feeds(spark, small, odd):
+def test_doubled_dialect_matches_oracle_on_feeds(spark, small, odd):
     for root in (small, odd):
         for table in ("ridership_feed", "inspection_feed"):
             feed = read_feed(spark, root, table)

@@ -90,7 +90,7 @@ def parse_arrests(feed: DataFrame) -> DataFrame:
     # The null-normalised raw fields come out of a generator, as finished
     # columns: the typed expressions and the reject checks below read them
     # many times, and a filter pushed into this projection would otherwise
-    # repeat the normalisation for every reference.
+    # repeat the normalisation wherever a field is read.
     fields = F.struct(*[_missing_to_null(F.get(F.col("f"), i)).alias(f"raw_{i}")
                         for i in range(len(ARREST_FIELDS))])
     tokens = tokens.select("file_name", "line_no", "loaded_at", "line", "is_header", "parses",

@@ -44,3 +44,29 @@ def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     if not len(ends) or not ends[-1]:
         return np.zeros(0, np.int64)
     return np.arange(ends[-1]) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(index of each word, offsets of the texts, distinct words); words lie between white space."""
+    words, offsets = flat_lists(pc.utf8_split_whitespace(texts))
+    coded = words.dictionary_encode()
+    return coded.indices.to_numpy(), offsets, coded.dictionary
+
+
+def letter_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of the words laid end to end with a space around each, and each word's start and length."""
+    text = f" {' '.join(words.to_pylist())}  "
+    lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32), np.cumsum(lengths + 1) - lengths, lengths
+
+
+def trigram_bins(words: pa.Array, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash bin for the letter trigram around each character of each word, and the words' offsets."""
+    codes, starts, lengths = letter_codes(words)
+    at = gather_runs(starts, lengths)
+    mixed = codes.astype(np.uint64)
+    grams = mixed[at - 1] * np.uint64(0x9E3779B97F4A7C15) ^ mixed[at] * np.uint64(0xC2B2AE3D27D4EB4F) ^ \
+        mixed[at + 1] * np.uint64(0x165667B19E3779F9)
+    grams ^= grams >> np.uint64(29)
+    return ((grams * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(40)).astype(np.int64) % bins, \
+        np.concatenate([[0], np.cumsum(lengths)])

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import pieces
+from zonelytics.llm import exact_search, language_id, pieces, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -39,3 +39,23 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and piece tokens of every document, and whether it exceeds one training window."""
     counts = pieces.count_tokens(read_table(spark, root, "documents"), piece_model())
     return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return exact_search.top_products(read_table(spark, root, "embeddings"), F.col("id") % 100 == 0)
+
+
+#: What the site owners have decided: (verdict, host with its subdomains, start of the path).
+ADDRESS_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+                 ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its likeness to addresses that a rule decides."""
+    return url_filter.judge_addresses(read_table(spark, root, "pages"), ADDRESS_RULES)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    return language_id.identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import exact_search, language_id, pieces, url_filter
+from zonelytics.llm import bag_minhash, exact_search, language_id, pieces, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -59,3 +59,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every web page, from its text, markup, address and host."""
     return language_id.identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to, named by the smallest document id in it."""
+    return bag_minhash.duplicate_classes(read_table(spark, root, "documents"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import bag_minhash, exact_search, language_id, pieces, url_filter
+from zonelytics.llm import bag_minhash, exact_search, language_id, line_dedup, pieces, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -64,3 +64,8 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to, named by the smallest document id in it."""
     return bag_minhash.duplicate_classes(read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with each repeated or nearly repeated line kept in its first place only."""
+    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))

@@ -1,8 +1,8 @@
 """Removal of repeated lines, also of nearly equal ones, from whole documents.
 
 A line is the set of its runs of eight characters.  The smallest hashes of the
-set are its MinHash signature; each two neighbours among them form a key, so
-lines that share most runs share most keys.  Lines with a common key are
+set are its MinHash signature; each three neighbours among them form a key (in
+short lines also each two), so lines that share most runs share many keys.  Lines with a common key are
 compared exactly, linked where their Jaccard similarity reaches the threshold,
 and joined into groups; the first line of a group, by document id and place,
 stays.  All of it is DataFrame work inside the JVM.
@@ -18,20 +18,33 @@ from zonelytics.llm.storage import written
 
 CHARACTERS = 8
 THRESHOLD = 0.8
-#: Pairs of neighbours in a signature.  Two lines at the threshold share each with a chance of about 0.64.
-KEYS = 12
+#: Keys of a line.  Two lines at the threshold share each with a chance of about one half.
+KEYS = 10
+#: Upper bound of what is broadcast to find the lines that may have a like.
+SLOTS = 1 << 20
 
 
 def run_hashes(line: str) -> Column:
-    """Distinct hashes of a line's runs of characters; a shorter line is one run.
+    """Hashes of a line's runs of characters, with repeats; a shorter line is one run.
 
     Runs are cut from a form with four bytes for each character, where any
     position is reached at once, so the work grows with the line's length.
     """
     width = 4 * CHARACTERS
-    return F.expr(f"""array_distinct(transform(array(encode({line}, 'UTF-32')), u -> transform(
-        sequence(0, greatest(cast(octet_length(u) / 4 as int) - {CHARACTERS}, 0)),
-        i -> xxhash64(substring(u, 4 * i + 1, {width}))))[0])""")
+    return F.expr(f"""transform(array(encode({line}, 'UTF-32')), u -> transform(
+        sequence(1, greatest(octet_length(u) - {width - 1}, 1), 4), i -> xxhash64(substring(u, i, {width}))))[0]""")
+
+
+def least_distinct(ordered: str, count: int) -> Column:
+    """The first distinct values of an ordered array.  A short start of it nearly always has enough of them."""
+    start = f"array_distinct(slice({ordered}, 1, {6 * count}))"
+    return F.expr(f"slice(if(size({start}) >= {count}, {start}, array_distinct({ordered})), 1, {count})")
+
+
+def neighbours(values: Column) -> Column:
+    """A hash of each two neighbours in an array; used twice, of each three."""
+    n = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, n), F.slice(values, 2, n), lambda a, b: F.xxhash64(a, b))
 
 
 def document_lines(texts: DataFrame) -> DataFrame:
@@ -42,22 +55,30 @@ def document_lines(texts: DataFrame) -> DataFrame:
 
 def first_lines(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Places (``doc``, ``version``, ``nth``) of the lines that stay."""
-    hashes = document_lines(texts).select("id", F.md5("line").alias("digest"), F.sort_array(run_hashes("line")).alias("runs"))
-    marks = hashes.select("id", "digest", F.size("runs").alias("size"), F.slice("runs", 1, KEYS + 1).alias("least"))
-    distinct = marks.groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("least").alias("least"))
-    distinct = written(distinct.drop("digest"), "distinct-lines")
+    hashes = document_lines(texts).select("id", F.unhex(F.md5("line")).alias("digest"), F.sort_array(run_hashes("line")).alias("runs"))
+    marks = hashes.select("id", "digest", least_distinct("runs", KEYS + 2).alias("least"))
+    distinct = marks.groupBy("digest").agg(F.min("id").alias("place"), F.first("least").alias("least"))
+    # Short numbers name the lines from here on; they are fixed once they are written.
+    distinct = written(distinct.select("place", "least", F.monotonically_increasing_id().alias("id")), "distinct-lines")
     # Sets of fewer than four can't reach the threshold unless they are equal.
-    pairs = F.expr("zip_with(slice(least, 1, size(least) - 1), slice(least, 2, size(least) - 1), (a, b) -> xxhash64(a, b))")
-    items = distinct.where("size > 3").select("id", "size", pairs.alias("keys"))
+    items = distinct.where("size(least) > 3").select("id", neighbours(F.col("least")).alias("pairs"))
+    items = items.select("id", F.lit(1).alias("size"), F.when(F.size("pairs") <= KEYS, F.concat(
+        "pairs", neighbours(F.col("pairs")))).otherwise(neighbours(F.col("pairs"))).alias("keys"))
 
     def contents(ids: DataFrame) -> DataFrame:
-        whole = texts.join(ids.select("id.doc", "id.version").distinct(), ["doc", "version"], "left_semi")
-        lines = document_lines(whole.dropDuplicates(["doc", "version"])).join(ids, "id", "left_semi")
-        return lines.select("id", run_hashes("line").alias("elements"))
+        places = distinct.join(ids, "id").select("id", "place")
+        # Most lines have no like.  A fixed number of slots, small enough to send to every task, tells which may have one.
+        slot = F.pmod(F.xxhash64("place"), F.lit(SLOTS)).cast("int")
+        lines = document_lines(texts).withColumnRenamed("id", "place").withColumn("slot", slot)
+        lines = lines.join(F.broadcast(places.select(slot.alias("slot")).distinct()), "slot", "left_semi").drop("slot")
+        lines = lines.join(places, "place").dropDuplicates(["id"])
+        return lines.select("id", F.array_distinct(run_hashes("line")).alias("elements"))
 
     groups = similar_groups(items, contents, threshold)
-    later = groups.where("id <> component").select("id")
-    return distinct.select("id").join(later, "id", "left_anti").select("id.*")
+    grouped = distinct.select("id", "place").join(groups, "id")
+    first = grouped.groupBy("component").agg(F.min("place").alias("place"))
+    later = grouped.join(first, ["component", "place"], "left_anti").select("id")
+    return distinct.select("id", "place").join(later, "id", "left_anti").select("place.*")
 
 
 def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",

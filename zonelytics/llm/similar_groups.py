@@ -2,12 +2,12 @@
 
 Items that share a key are candidates.  Comparing all of them with each other
 would cost the square of a popular key's items, so each key names a leader,
-and the others are compared with it.  Keys draw leaders in one of a few orders,
-so a member of a large group meets several of them.  Only where the items of a key
-still lie in several groups are more leaders named, four times as many in each
-round, until the groups have met or every item has been a leader.  No
-candidate link between two groups is left out, and a popular key whose items
-belong together costs one comparison for each.
+and the others are compared with it: the item that shares its keys with the
+most others, which in a group of edited copies is the text they come from.
+Some items of a key may still lie apart.  If the key has few items, all that
+lie apart are compared.  In a popular key, items outside its main group lead
+for a few more rounds and meet every item of another group.  An item of a
+popular key stays apart only if it is unlike all leaders of all its keys.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from zonelytics.llm.storage import written
 
-#: Orders in which leaders are drawn; keys with the same members agree on so many leaders at most.
-DRAWS = 4
+#: Items of a key up to which all that lie apart are compared.
+FEW = 16
+#: Items outside the main group of a popular key that lead in each round.
+LEADERS = 2
+ROUNDS = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(``id``, ``component``) of all ends of the links ``a``-``b``; a component is named by its smallest id.
@@ -49,45 +53,45 @@ def connected_components(links: DataFrame) -> DataFrame:
 def similar_groups(items: DataFrame, contents, threshold: float) -> DataFrame:
     """(``id``, ``component``) of the items that are similar to another one; items alone are left out.
 
-    ``items`` has ``id`` (distinct), ``size`` (elements in its set) and
-    ``keys`` (distinct hashes).  ``contents`` maps a table of ids to
+    ``items`` has ``id`` (distinct), ``size`` (elements in its set, or the
+    same number for all to leave it out of account) and ``keys`` (hashes).  ``contents`` maps a table of ids to
     (``id``, ``elements``), the sets themselves, and is called once, for the
     candidates alone.  Items are similar if their sets' Jaccard similarity
     reaches the threshold.
     """
-    keyed = written(items.select("id", "size", F.explode("keys").alias("key")), "keys")
-    turn = F.xxhash64("id", F.pmod("key", F.lit(DRAWS)))
-    leaders = keyed.groupBy("key").agg(F.min(F.struct(turn.alias("turn"), "id", "size")).alias("lead"), F.count("*").alias("n"))
-    leaders = leaders.where("n > 1").select("key", "lead")
-    shared = written(keyed.join(leaders, "key"), "shared-keys")
-    pairs = _close(shared.select("id", "size", F.col("lead.id").alias("other"), F.col("lead.size").alias("other_size")), threshold)
+    keyed = items.select("id", "size", F.explode("keys").alias("key"))
+    popular = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(keyed.join(popular, "key"), "shared-keys")
+    weight = shared.groupBy("id").agg((-F.sum("n")).alias("turn"))
+    shared = written(shared.drop("n").join(weight, "id"), "ranked-keys")
+    lead = shared.groupBy("key").agg(F.min(F.struct("turn", "id", "size")).alias("lead"))
+    pairs = _close(shared.join(lead, "key").select("id", "size", F.col("lead.id").alias("other"),
+                                                   F.col("lead.size").alias("other_size")), threshold)
     sets = written(contents(shared.select("id").distinct()), "candidate-sets")
     links = written(_similar(pairs, sets, threshold), "similar")
     groups = connected_components(links)
 
-    # Place 1 of each key has led already.
-    low, high = 1, 4
-    order = Window.partitionBy("key").orderBy(turn, "id")
-    unsettled = _unsettled(shared.select("id", "size", "key"), groups).withColumn("place", F.row_number().over(order))
-    while True:
-        places = written(unsettled, "unsettled-keys")
-        lead = places.where((F.col("place") > low) & (F.col("place") <= high)).select(
-            "key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("place").alias("led"),
-            F.col("component").alias("apart"))
-        if lead.isEmpty():
-            return groups
-        pairs = _close(places.join(lead, "key").where("place > led and component <> apart"), threshold)
-        links = written(links.union(_similar(pairs, sets, threshold)), "similar")
+    for done in range(0, ROUNDS * LEADERS, LEADERS):
+        pairs = _apart(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), done)
+        more = written(_similar(_close(pairs, threshold), sets, threshold), "similar")
+        if more.isEmpty():
+            break
+        links = links.union(more)
         groups = connected_components(links)
-        unsettled = _unsettled(places.drop("component"), groups)
-        low, high = high, high * 4
-
-
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of keys whose members lie in several groups."""
-    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    keys = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return named.join(keys.select("key"), "key", "left_semi")
+    return groups
+
+
+def _apart(members: DataFrame, done: int) -> DataFrame:
+    """Pairs of items that share a key but aren't in one group yet; in popular keys those of the next leaders."""
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    keys = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+    mixed = members.join(keys.where("parts > 1").select("key", "all", F.col("main.component").alias("main")), "key")
+    mixed = written(mixed, "mixed-keys")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("turn", "id"))
+    lead = mixed.where("component <> main").withColumn("place", place).where(
+        (F.col("all") <= FEW) & F.lit(done == 0) | (F.col("all") > FEW) & F.col("place").between(done + 1, done + LEADERS))
+    lead = lead.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("apart"))
+    return mixed.join(lead, "key").where("component <> apart")
 
 
 def _close(pairs: DataFrame, threshold: float) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import bag_minhash, exact_search, language_id, line_dedup, pieces, url_filter
+from zonelytics.llm import bag_minhash, decontamination, exact_search, language_id, line_dedup, pieces, recurrent_lm, toxicity, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -69,3 +69,26 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with each repeated or nearly repeated line kept in its first place only."""
     return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def fold(count: int):
+    """A document's fold: the checksum of its id as text, by remainder."""
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; every fifth one is held out from learning."""
+    labels = read_table(spark, root, "labels").where(fold(5) != 0)
+    scores = toxicity.score_documents(read_table(spark, root, "documents"), labels)
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10-probability of every document under a recurrent model and under word counts; every seventh is held out."""
+    scores = recurrent_lm.score_texts(read_table(spark, root, "documents"), fold(7) != 2)
+    return scores.withColumn("held_out", fold(7) == 2)

@@ -123,7 +123,7 @@ def fit(texts: pa.Array, labels: np.ndarray, model: dict) -> tuple[np.ndarray, n
     """(feature of each bin or -1, weights with the constant last) of a logistic model."""
     toxic, clean, parts = np.zeros(BINS), np.zeros(BINS), []
     batch = pa.RecordBatch.from_arrays([texts, pa.array(labels)], names=["text", "label"])
-    for rows, own in text_slices([batch], "text"):
+    for rows, own in text_slices([batch], "text", 4 << 20):
         codes, offsets, words = plain_words(own, model)
         bins = feature_bins(words)
         y = rows.column(1).to_numpy()
@@ -133,19 +133,24 @@ def fit(texts: pa.Array, labels: np.ndarray, model: dict) -> tuple[np.ndarray, n
             seen = np.unique((owner * BINS + of_word)[of_word >= 0])
             toxic += np.bincount(seen[y[seen // BINS] == 1] % BINS, minlength=BINS)
             clean += np.bincount(seen[y[seen // BINS] == 0] % BINS, minlength=BINS)
-        parts.append((codes, offsets, bins))
+        parts.append((codes.astype(np.int32), offsets, bins.astype(np.int32)))
     share, other = (toxic + 0.5) / max(1, labels.sum()), (clean + 0.5) / max(1, (labels == 0).sum())
     gain = np.where(toxic > 1, toxic * np.log(share / other), -1)
     best = np.argsort(-gain, kind="stable")[:FEATURES]
     chosen = np.full(BINS, -1)
     chosen[best] = np.arange(len(best))
-    x = np.concatenate([np.hstack([_counts(*p, chosen), np.ones((len(p[1]) - 1, 1))]) for p in parts])
-    weights = np.zeros(x.shape[1])
-    ridge = np.append(np.full(len(best), 1.0), 1e-6)
+    # Rows stay in their slices, in single precision, so that no second copy of them is ever made.
+    parts = [np.hstack([_counts(*p, chosen), np.ones((len(p[1]) - 1, 1))]).astype(np.float32) for p in parts]
+    weights, ridge = np.zeros(len(best) + 1), np.append(np.full(len(best), 1.0), 1e-6)
     for _ in range(12):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - labels) + ridge * weights
-        weights -= np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge), slope)
+        slope, curve, at = ridge * weights, np.diag(ridge), 0
+        for x in parts:
+            for x in np.split(x, range(1000, len(x), 1000)):
+                p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+                slope += x.T @ (p - labels[at:at + len(x)])
+                curve += (x * (p * (1 - p) + 1e-9)[:, None].astype(np.float32)).T @ x
+                at += len(x)
+        weights -= np.linalg.solve(curve, slope)
     return chosen, weights
 
 

@@ -6,8 +6,6 @@ inside whole-stage code generation where Spark supports it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +57,9 @@ def parse_count(col: Column | str) -> Column:
 
 
 def parse_double(col: Column | str) -> Column:
-    """Parse trimmed text as a double; NaN and infinity are accepted."""
-    return strip_ws(col).try_cast("double")
+    """Parse trimmed text as a double; NaN and infinity are accepted, a type suffix (``40.7d``) isn't."""
+    text = strip_ws(col)
+    return F.when(~text.rlike("[0-9.][dDfF]$"), text.try_cast("double"))
 
 
 def is_finite(col: Column | str) -> Column:
@@ -78,14 +77,17 @@ def parse_timestamp_ntz(col: Column | str, pattern: str) -> Column:
     """Parse text with a datetime pattern into ``timestamp_ntz``.
 
     Impossible dates (February 30) and text in another shape give NULL.  The
-    session time zone must be UTC, which ``build_session`` sets.
+    text is read as UTC and counted from the epoch, so no hour is lost where
+    the session's time zone skips one.
     """
-    return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("timestamp_ntz")
+    instant = F.try_to_timestamp(F.concat(_c(col), F.lit(" +0000")), F.lit(f"{pattern} Z"))
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def parse_date(col: Column | str, pattern: str) -> Column:
     """Parse text with a date pattern into ``date``; NULL when not a real date."""
-    return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("date")
+    return parse_timestamp_ntz(col, pattern).cast("date")
 
 
 def weekday_name(ts: Column | str) -> Column:
@@ -119,12 +121,3 @@ def round_ratio(num: Column | str, den: Column | str, places: int, scale: int =
     quotient = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
     return F.when(d != 0, (signed / F.lit(10 ** places)).cast("double"))
-
-
-def round_decimal(col: Column | str, places: int) -> Column:
-    """Round an exact decimal value half away from zero and return a double."""
-    return F.round(_c(col), places).cast("double")
-
-
-def first_non_null(cols: Iterable[Column]) -> Column:
-    return F.coalesce(*cols)

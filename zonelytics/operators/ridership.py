@@ -133,8 +133,14 @@ def station_nearest_zip(feed: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def rank_deliveries(parsed: DataFrame) -> DataFrame:
-    """Add ``delivery``: 1 for the earliest candidate of each key, 2+ for repeats, NULL for rejects."""
-    order = Window.partitionBy(*DEDUPE_KEY).orderBy(*ARRIVAL)
+    """Add ``delivery``: 1 for the earliest candidate of each key, 2+ for repeats, NULL for rejects.
+
+    Rejects take no part in the ranking: each is a group of its own, so an
+    invalid first delivery can't displace a valid later one, and rejects
+    without a key don't meet in one task.
+    """
+    alone = F.when(F.col("reason").isNotNull(), F.xxhash64(*ARRIVAL))
+    order = Window.partitionBy(alone, *DEDUPE_KEY).orderBy(*ARRIVAL)
     return parsed.withColumn(
         "delivery", F.when(F.col("reason").isNull(), F.row_number().over(order))
     )

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,23 +50,27 @@ COMMUTER_LABEL = "Business/Commuter"
 MIXED_LABEL = "Mixed Use"
 
 
-def _dec(value: str | int) -> Column:
-    return F.lit(value).cast("decimal(20,6)")
+def _dec(value: str | int | Decimal) -> Column:
+    """An exact literal that is no wider than it needs to be, so that products keep all their places."""
+    return F.lit(Decimal(value))
 
 
 def index_components(rating: Column, pct_grade_a: Column, arrests: Column, rides: Column,
                      w: IndexWeights = DEFAULT_WEIGHTS) -> dict[str, Column]:
-    """Exact decimal components; NULL inputs take the documented fill values."""
-    r = F.coalesce(rating.cast("decimal(20,6)"), _dec(w.rating_missing))
-    p = F.coalesce(pct_grade_a.cast("decimal(20,6)"), _dec(w.grade_a_missing))
-    a = F.coalesce(arrests.cast("decimal(20,0)"), _dec(0))
-    t = F.coalesce(rides.cast("decimal(20,0)"), _dec(0))
+    """Exact decimal components; NULL inputs take the documented fill values.
+
+    Divisors become factors, because a decimal division cuts its result.
+    """
+    r = F.coalesce(rating.cast("decimal(9,6)"), _dec(w.rating_missing))
+    p = F.coalesce(pct_grade_a.cast("decimal(9,6)"), _dec(w.grade_a_missing))
+    a = F.coalesce(arrests.cast("decimal(15,0)"), _dec(0))
+    t = F.coalesce(rides.cast("decimal(15,0)"), _dec(0))
     cap = _dec(w.cap)
     return {
         "lodging_score": r * _dec(2),
-        "dining_score": p / _dec(10),
-        "safety_score": cap - F.least(a / _dec(w.arrests_per_point), cap),
-        "mobility_score": F.least(t / _dec(w.rides_per_point), cap),
+        "dining_score": p * _dec("0.1"),
+        "safety_score": cap - F.least(a * _dec(1 / Decimal(w.arrests_per_point)), cap),
+        "mobility_score": F.least(t * _dec(1 / Decimal(w.rides_per_point)), cap),
     }
 
 

@@ -4,24 +4,27 @@ Items that share a key are candidates.  Comparing all of them with each other
 would cost the square of a popular key's items, so each key names a leader,
 and the others are compared with it: the item that shares its keys with the
 most others, which in a group of edited copies is the text they come from.
-Some items of a key may still lie apart.  If the key has few items, all that
-lie apart are compared.  In a popular key, items outside its main group lead
-for a few more rounds and meet every item of another group.  An item of a
-popular key stays apart only if it is unlike all leaders of all its keys.
+
+Some items of a key may still lie apart.  If the key has few items, those are
+compared with each other.  In a popular key, each item is described by how it
+differs from the leader, in elements that only one of the two has.  Two similar
+items of which one is unlike the leader must share a good part of their
+differences; how much follows from the sizes.  So the first elements of each
+item's difference, as many as it takes to be sure of a common one, are its keys
+for the next round.  Edits made independently have none in common and end
+there; a second family of copies gets a leader of its own.  No pair of a key is
+given up on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.llm.storage import written
 
-#: Items of a key up to which all that lie apart are compared.
+#: Items of a key up to which all that lie apart are compared; keys with more go on by differences.
 FEW = 16
-#: Items outside the main group of a popular key that lead in each round.
-LEADERS = 2
-ROUNDS = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -63,35 +66,77 @@ def similar_groups(items: DataFrame, contents, threshold: float) -> DataFrame:
     popular = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(keyed.join(popular, "key"), "shared-keys")
     weight = shared.groupBy("id").agg((-F.sum("n")).alias("turn"))
-    shared = written(shared.drop("n").join(weight, "id"), "ranked-keys")
-    lead = shared.groupBy("key").agg(F.min(F.struct("turn", "id", "size")).alias("lead"))
-    pairs = _close(shared.join(lead, "key").select("id", "size", F.col("lead.id").alias("other"),
-                                                   F.col("lead.size").alias("other_size")), threshold)
+    members = written(shared.drop("n").join(weight, "id").withColumn("near", F.lit(True)), "ranked-keys")
     sets = written(contents(shared.select("id").distinct()), "candidate-sets")
-    links = written(_similar(pairs, sets, threshold), "similar")
-    groups = connected_components(links)
-
-    for done in range(0, ROUNDS * LEADERS, LEADERS):
-        pairs = _apart(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), done)
-        more = written(_similar(_close(pairs, threshold), sets, threshold), "similar")
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        groups = connected_components(links)
-    return groups
-
-
-def _apart(members: DataFrame, done: int) -> DataFrame:
-    """Pairs of items that share a key but aren't in one group yet; in popular keys those of the next leaders."""
-    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
-    keys = parts.groupBy("key").agg(F.count("*").alias("parts"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
-    mixed = members.join(keys.where("parts > 1").select("key", "all", F.col("main.component").alias("main")), "key")
-    mixed = written(mixed, "mixed-keys")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("turn", "id"))
-    lead = mixed.where("component <> main").withColumn("place", place).where(
-        (F.col("all") <= FEW) & F.lit(done == 0) | (F.col("all") > FEW) & F.col("place").between(done + 1, done + LEADERS))
-    lead = lead.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("apart"))
-    return mixed.join(lead, "key").where("component <> apart")
+    groups = members.select("id", F.col("id").alias("component")).limit(0)
+    while True:
+        groups = _joined(groups, _with_leaders(_mixed(members, groups)), sets, threshold)
+        mixed = written(_mixed(members, groups), "mixed-keys")
+        groups = _joined(groups, _apart(mixed.where(F.col("n") <= FEW)), sets, threshold)
+        members = written(_differences(mixed.where(F.col("n") > FEW), sets, threshold), "differences")
+        if members.isEmpty():
+            return groups
+
+
+def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The groups after linking those of the pairs that are similar."""
+    links = written(_similar(_close(pairs, threshold), sets, threshold), "similar")
+    if links.isEmpty():
+        return groups
+    return connected_components(links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+
+
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the keys that hold several groups, with their group, the key's leader and its number of items."""
+    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    keys = named.groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct("turn", "id", "size", "component")).alias("lead"),
+        F.min("component").alias("least"), F.max("component").alias("most"), F.max("near").alias("any_near"))
+    return named.join(keys.where("least <> most and any_near").select("key", "n", "lead"), "key")
+
+
+def _with_leaders(mixed: DataFrame) -> DataFrame:
+    """Each item with the leader of each of its keys, unless they are in one group."""
+    return mixed.where("component <> lead.component").select(
+        "id", "size", F.col("lead.id").alias("other"), F.col("lead.size").alias("other_size"))
+
+
+def _apart(mixed: DataFrame) -> DataFrame:
+    """Pairs of items that share a key but aren't in one group."""
+    other = mixed.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"),
+                         F.col("component").alias("apart"), F.col("near").alias("other_near"))
+    return mixed.join(other, "key").where("component < apart and (near or other_near)")
+
+
+def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Keys for the next round: for each item and leader, the first elements that only one of them has.
+
+    Let D be the elements that only one of an item and the leader has, and r
+    the share (1 - t) / (1 + t).  Two sets reach the similarity t if at most r
+    times their joint size is in only one of them.  For a pair of which one is
+    unlike the leader, it follows that they share more than
+    (|D| - r (size - leader's size)) / 2 elements of either D, and at least
+    (|D| - r (size + leader's size)) / (1 + r) of the unlike one's.  In a
+    common order, the rest of each D and one more element must then meet:
+    ``near`` marks those that the first bound asks for, and an item unlike the
+    leader has those of the second as well, which only need to meet near ones.
+    What the leader lacks comes first, as it is rarer.
+    """
+    r = (1 - threshold) / (1 + threshold)
+    met = mixed.where("id <> lead.id").groupBy("id", F.col("lead.id").alias("leader")).agg(
+        F.min("size").alias("size"), F.min("turn").alias("turn"))
+    both = met.join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("elements").alias("of_leader")), "leader")
+    both = both.select("id", "leader", "size", "turn", F.size("elements").alias("own"), F.size("of_leader").alias("led"), F.concat(
+        F.sort_array(F.array_except("elements", "of_leader")), F.sort_array(F.array_except("of_leader", "elements"))).alias("only"))
+    n, own, led = F.size("only"), F.col("own"), F.col("led")
+    near = n - F.floor((n - r * (own - led)) / 2)
+    unlike = n - r * (own + led)
+    far = F.when(unlike > 1e-9, n - F.ceil(unlike / (1 + r) - 1e-9) + 1).otherwise(0)
+    both = both.select("id", "leader", "size", "turn", near.alias("near"), F.slice("only", 1, F.greatest(near, far, F.lit(0)).cast("int")).alias("only"))
+    keyed = both.select("id", "size", "turn", "leader", "near", F.posexplode("only").alias("at", "element"))
+    keyed = keyed.select("id", "size", "turn", F.xxhash64("leader", "element").alias("key"), (F.col("at") < F.col("near")).alias("near"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max("near").alias("any_near")).where("n > 1 and any_near")
+    return keyed.join(shared.select("key"), "key", "left_semi")
 
 
 def _close(pairs: DataFrame, threshold: float) -> DataFrame:

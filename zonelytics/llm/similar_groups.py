@@ -10,10 +10,11 @@ compared with each other.  In a popular key, each item is described by how it
 differs from the leader, in elements that only one of the two has.  Two similar
 items of which one is unlike the leader must share a good part of their
 differences; how much follows from the sizes.  So the first elements of each
-item's difference, as many as it takes to be sure of a common one, are its keys
-for the next round.  Edits made independently have none in common and end
-there; a second family of copies gets a leader of its own.  No pair of a key is
-given up on the way.
+item's difference, as many as it takes to be sure of a common one, are its new
+keys.  Edits made independently have none in common and end there; a second
+family of copies gets a leader of its own, and what is still apart is compared
+where the places of the common element leave enough room for the rest.  No pair
+of a key is given up on the way.
 """
 
 from __future__ import annotations
@@ -66,16 +67,16 @@ def similar_groups(items: DataFrame, contents, threshold: float) -> DataFrame:
     popular = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(keyed.join(popular, "key"), "shared-keys")
     weight = shared.groupBy("id").agg((-F.sum("n")).alias("turn"))
-    members = written(shared.drop("n").join(weight, "id").withColumn("near", F.lit(True)), "ranked-keys")
+    members = written(shared.drop("n").join(weight, "id"), "ranked-keys")
     sets = written(contents(shared.select("id").distinct()), "candidate-sets")
     groups = members.select("id", F.col("id").alias("component")).limit(0)
-    while True:
-        groups = _joined(groups, _with_leaders(_mixed(members, groups)), sets, threshold)
-        mixed = written(_mixed(members, groups), "mixed-keys")
-        groups = _joined(groups, _apart(mixed.where(F.col("n") <= FEW)), sets, threshold)
-        members = written(_differences(mixed.where(F.col("n") > FEW), sets, threshold), "differences")
-        if members.isEmpty():
-            return groups
+    groups = _joined(groups, _with_leaders(_mixed(members, groups)), sets, threshold)
+    mixed = written(_mixed(members, groups), "mixed-keys")
+    few, many = mixed.where(F.col("n") <= FEW), mixed.where(F.col("n") > FEW)
+    ordered = written(_rarest_first(sets.join(many.select("id").distinct(), "id", "left_semi")), "ordered-sets")
+    members = written(_differences(many, ordered, threshold), "differences")
+    groups = _joined(groups, _apart(few).union(_with_leaders(_mixed(members, groups))), sets, threshold)
+    return _joined(groups, _apart(_mixed(members, groups), _enough_left(threshold)), sets, threshold)
 
 
 def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -91,8 +92,8 @@ def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
     named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     keys = named.groupBy("key").agg(
         F.count("*").alias("n"), F.min(F.struct("turn", "id", "size", "component")).alias("lead"),
-        F.min("component").alias("least"), F.max("component").alias("most"), F.max("near").alias("any_near"))
-    return named.join(keys.where("least <> most and any_near").select("key", "n", "lead"), "key")
+        F.min("component").alias("least"), F.max("component").alias("most"))
+    return named.join(keys.where("least <> most").select("key", "n", "lead"), "key")
 
 
 def _with_leaders(mixed: DataFrame) -> DataFrame:
@@ -101,15 +102,30 @@ def _with_leaders(mixed: DataFrame) -> DataFrame:
         "id", "size", F.col("lead.id").alias("other"), F.col("lead.size").alias("other_size"))
 
 
-def _apart(mixed: DataFrame) -> DataFrame:
-    """Pairs of items that share a key but aren't in one group."""
-    other = mixed.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                         F.col("component").alias("apart"), F.col("near").alias("other_near"))
-    return mixed.join(other, "key").where("component < apart and (near or other_near)")
+def _apart(mixed: DataFrame, also: Column | None = None) -> DataFrame:
+    """Pairs of items that share a key but aren't in one group, and meet the condition on ``x`` and ``y``, if any."""
+    pairs = mixed.alias("x").join(mixed.alias("y"), "key").where("x.component < y.component")
+    return (pairs if also is None else pairs.where(also)).select(
+        F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
+
+
+def _enough_left(threshold: float) -> Column:
+    """Whether two differences with a first common element at these places can share as much as similar items must."""
+    r = (1 - threshold) / (1 + threshold)
+    needed = (F.col("x.differ") + F.col("y.differ") - r * (F.col("x.own") + F.col("y.own"))) / 2
+    return F.least(F.col("x.differ") - F.col("x.at"), F.col("y.differ") - F.col("y.at")) >= needed - 1e-9
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their elements in order of the number of sets that hold them."""
+    single = sets.select("id", F.explode("elements").alias("element"))
+    counts = single.groupBy("element").agg(F.count("*").alias("n"))
+    ranked = single.join(counts, "element").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("ranked"))
+    return ranked.select("id", F.col("ranked.element").alias("elements"))
 
 
 def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Keys for the next round: for each item and leader, the first elements that only one of them has.
+    """New keys: for each item and leader, the first elements that only one of them has.
 
     Let D be the elements that only one of an item and the leader has, and r
     the share (1 - t) / (1 + t).  Two sets reach the similarity t if at most r
@@ -117,25 +133,24 @@ def _differences(mixed: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     unlike the leader, it follows that they share more than
     (|D| - r (size - leader's size)) / 2 elements of either D, and at least
     (|D| - r (size + leader's size)) / (1 + r) of the unlike one's.  In a
-    common order, the rest of each D and one more element must then meet:
-    ``near`` marks those that the first bound asks for, and an item unlike the
-    leader has those of the second as well, which only need to meet near ones.
-    What the leader lacks comes first, as it is rarer.
+    common order, the rest of each D and one more element must then meet.
+    What the leader lacks comes first, and of that what is rarest (the sets are
+    ordered so), which keeps the new keys small.  ``at`` is an element's place
+    among the ``differ`` ones of D, ``own`` the size of the item's set.
     """
     r = (1 - threshold) / (1 + threshold)
     met = mixed.where("id <> lead.id").groupBy("id", F.col("lead.id").alias("leader")).agg(
         F.min("size").alias("size"), F.min("turn").alias("turn"))
     both = met.join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("elements").alias("of_leader")), "leader")
     both = both.select("id", "leader", "size", "turn", F.size("elements").alias("own"), F.size("of_leader").alias("led"), F.concat(
-        F.sort_array(F.array_except("elements", "of_leader")), F.sort_array(F.array_except("of_leader", "elements"))).alias("only"))
-    n, own, led = F.size("only"), F.col("own"), F.col("led")
-    near = n - F.floor((n - r * (own - led)) / 2)
+        F.array_except("elements", "of_leader"), F.array_except("of_leader", "elements")).alias("only"))
+    both = both.withColumn("differ", F.size("only"))
+    n, own, led = F.col("differ"), F.col("own"), F.col("led")
     unlike = n - r * (own + led)
-    far = F.when(unlike > 1e-9, n - F.ceil(unlike / (1 + r) - 1e-9) + 1).otherwise(0)
-    both = both.select("id", "leader", "size", "turn", near.alias("near"), F.slice("only", 1, F.greatest(near, far, F.lit(0)).cast("int")).alias("only"))
-    keyed = both.select("id", "size", "turn", "leader", "near", F.posexplode("only").alias("at", "element"))
-    keyed = keyed.select("id", "size", "turn", F.xxhash64("leader", "element").alias("key"), (F.col("at") < F.col("near")).alias("near"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max("near").alias("any_near")).where("n > 1 and any_near")
+    first = F.greatest(n - F.floor((n - r * (own - led)) / 2), F.when(unlike > 1e-9, n - F.ceil(unlike / (1 + r) - 1e-9) + 1), F.lit(0))
+    keyed = both.select("id", "size", "turn", "own", "differ", "leader", F.posexplode(F.slice("only", 1, first.cast("int"))).alias("at", "element"))
+    keyed = keyed.select("id", "size", "turn", "own", "differ", "at", F.xxhash64("leader", "element").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     return keyed.join(shared.select("key"), "key", "left_semi")
 
 

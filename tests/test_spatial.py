@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.operators import arrests as A
 from zonelytics.operators import ridership as T
-from zonelytics.operators.spatial import boundary_polygons, containing_zone, nearest_zone
+from zonelytics.operators.spatial import boundary_polygons, boundary_summary, containing_zone, nearest_zone
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 _POLY = re.compile(r"\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\)")
@@ -123,3 +123,17 @@ def test_boundary_polygons_skip_bad_geometry(spark, small):
     parts = boundary_polygons(read_boundaries(spark, small))
     parsed_lines = {r.line_no for r in parts.select("line_no").distinct().collect()}
     assert parsed_lines == {line_no for line_no, _, _ in _zones(spark, small)}
+
+
+def test_boundary_of_many_points(spark):
+    """A ring of 50,000 points with a hole and a second island parses whole; damaged text is left out."""
+    ring = ", ".join(f"{math.cos(i * math.tau / 50_000) / 50:.9f} {math.sin(i * math.tau / 50_000) / 50:.9f}" for i in range(50_000))
+    whole = f"MULTIPOLYGON ((({ring}), (-0.001 -0.001, 0.001 -0.001, 0.001 0.001, -0.001 0.001)), ((1 1, 1.01 1, 1.01 1.01)))"
+    damaged = [whole[:-1], whole[:400_000], whole.replace(", ", " ", 1), "POLYGON EMPTY", "POLYGON ((@, @, @))",
+               "POLYGON ((1 1, 2 2), 3 3)", "POLYGON (((1 1, 2 2, 3 1)))", "MULTIPOLYGON ((1 1, 2 2, 3 1))", "POLYGON ((1 1 1, 2 2, 3 1))", None]
+    zones = spark.createDataFrame(list(enumerate(["00001"] * (len(damaged) + 1))), "line_no long, modzcta string").join(
+        spark.createDataFrame(list(enumerate([whole, *damaged])), "line_no long, the_geom string"), "line_no")
+    assert [(r.line_no, r.polygon_count, r.ring_count, r.point_count) for r in boundary_summary(zones).collect()] == [(0, 2, 3, 50_007)]
+    points = spark.createDataFrame([(0.0, 0.0), (0.01, 0.01), (0.0, 0.0199), (0.0, 0.0201)], "latitude double, longitude double")
+    found = {(r.latitude, r.longitude): r.zipcode for r in containing_zone(points, zones).collect()}
+    assert found == {(0.0, 0.0): None, (0.01, 0.01): "00001", (0.0, 0.0199): "00001", (0.0, 0.0201): None}

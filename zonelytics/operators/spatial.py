@@ -135,10 +135,21 @@ def nearest_zone(points: DataFrame, centroids: DataFrame, lat: str = "latitude",
 
 _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 _PT = rf"{_NUM}\s+{_NUM}"
-_RING = rf"\(\s*{_PT}(?:\s*,\s*{_PT})*\s*\)"
-_POLY = rf"\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)"
-_POLYGON_WKT = rf"^\s*(?i:POLYGON)\s*{_POLY}\s*$"
-_MULTIPOLYGON_WKT = rf"^\s*(?i:MULTIPOLYGON)\s*\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)\s*$"
+
+
+def _well_formed(geom: Column) -> Column:
+    """Whether the text is a whole ``POLYGON`` or ``MULTIPOLYGON``, however many points it has.
+
+    One pattern for the whole text would need stack space for every point.
+    Instead points, then rings, then polygons are each cut down to one mark.
+    """
+    def one_mark(text: Column, item: str, mark: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(text, item, mark), f"{mark},(?={mark})", "")
+
+    rings = one_mark(F.regexp_replace(F.regexp_replace(geom, _PT, "@"), r"\s+", ""), "@", "@")
+    polygons = one_mark(rings, r"\(@\)", "#")
+    return (geom.rlike(r"^\s*(?i:MULTI)?(?i:POLYGON)\s*\(") & ~geom.rlike("[@#]")
+            & (polygons.rlike(r"^(?i:POLYGON)\(#\)$") | one_mark(polygons, r"\(#\)", "@").rlike(r"^(?i:MULTIPOLYGON)\(@\)$")))
 
 
 def boundary_polygons(boundaries: DataFrame, zip_col: str = "modzcta", wkt_col: str = "the_geom",
@@ -152,10 +163,9 @@ def boundary_polygons(boundaries: DataFrame, zip_col: str = "modzcta", wkt_col:
     bounding box.
     """
     geom = F.col(wkt_col)
-    valid = geom.rlike(_POLYGON_WKT) | geom.rlike(_MULTIPOLYGON_WKT)
     polys = F.regexp_extract_all(geom, F.lit(rf"\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\)"), 0)
     parsed = (
-        boundaries.where(valid)
+        boundaries.where(_well_formed(geom))
         .select(F.col(order_col).alias("line_no"), F.col(zip_col).alias("zipcode"), polys.alias("polys"))
         .select("line_no", "zipcode", F.size("polys").alias("polygon_count"),
                 F.posexplode("polys").alias("part", "poly_text"))

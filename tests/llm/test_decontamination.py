@@ -44,3 +44,21 @@ def test_finds_hidden_items(spark):
     bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(98, None), (99, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()} == truth
     assert find_leaks(table, bench.limit(0)).count() == find_leaks(table.limit(0), bench).count() == 0
+
+
+def test_finds_copies_of_thousands_of_items(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(20_000)]
+    text = lambda n: rng.choices(words, weights=weights, k=n)
+    weights = [1 / (i + 5) for i in range(20_000)]
+    sources = [text(80) for _ in range(3000)]
+    items = [x[:rng.randint(17, 56)] for x in sources]
+    docs = []
+    for i, item in enumerate(items):
+        body = text(200)
+        at = rng.randint(0, len(body))
+        docs.append((i, " ".join(body[:at] + item + body[at:])))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()}
+    assert found == {(i, i) for i in range(3000)}

@@ -2,9 +2,11 @@
 
 Documents are cut into overlapping passages.  Words of the benchmark are
 weighted by how rare they are among all passages, and a randomised singular
-value decomposition turns the weighted benchmark passages into a small latent
-space.  Each passage of a document is projected there and compared by cosine
-with every benchmark item.  Pairs that come close are settled on the words
+value decomposition turns the weighted benchmark passages into small latent
+spaces, each with as many directions as it has items, so that no item loses
+any of its length.  Each passage of a document is projected there and compared
+with every benchmark item: by cosine, and by how much of the item's length it
+holds, which a copy always has.  Pairs that come close are settled on the words
 themselves: the longest common subsequence must cover most of the item, or
 half of it together with nearly all of the item's rarest words, which carry
 its answer.
@@ -12,25 +14,27 @@ its answer.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm.arrow_text import coded_words, segment_sums, text_slices
+from zonelytics.llm.arrow_text import coded_words, gather_runs, text_slices
 
 #: Words in a passage; passages start at every half.
 PASSAGE = 64
+#: Items in a latent space, and at most as many directions.
 DIMENSIONS = 256
 COSINE = 0.35
 #: Share of an item's words in common order that proves a copy, and that suffices if the rare words are there too.
 COPY, REWORDED, ANSWER = 0.75, 0.5, 0.8
 ANSWER_WORDS = 6
 #: Benchmark items that are searched for at once; larger benchmarks take several passes.
-ITEMS = 20_000
+ITEMS = 2_048
 _MARKS = ".,;:!?\"'()[]{}*|#%&$"
 
 
@@ -76,6 +80,65 @@ def latent_space(rows: np.ndarray, dimensions: int = DIMENSIONS, rounds: int = 2
     return (basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2].T).astype(np.float32)
 
 
+class Space:
+    """Latent space of some items: the weighted direction of each of their terms, and where the items lie."""
+
+    def __init__(self, items: np.ndarray, codes: np.ndarray, offsets: np.ndarray, rarity: np.ndarray):
+        sizes = np.diff(offsets)[items]
+        at, row = gather_runs(offsets[items], sizes), np.repeat(np.arange(len(items)), sizes)
+        telling = rarity[codes[at]] > 0
+        self.items, self.terms = items, np.unique(codes[at][telling])
+        self.rarity = rarity[self.terms]
+        matrix = np.zeros((len(items), len(self.terms)), np.float32)
+        place = np.searchsorted(self.terms, codes[at][telling])
+        np.add.at(matrix, (row[telling], place), self.rarity[place])
+        space = latent_space(matrix) if len(self.terms) else np.zeros((0, 1), np.float32)
+        self.weighted = space * self.rarity[:, None]
+        lengths = np.linalg.norm(matrix, axis=1)
+        self.targets = matrix @ space / np.maximum(lengths, 1e-6)[:, None]
+        # A copy runs over so many passages laid end to end, from the better of two starts; one of them holds its share.
+        passages = -(-(sizes + PASSAGE // 2 - 1) // PASSAGE)
+        self.enough = np.where(lengths > 0, COPY * lengths / np.maximum(passages, 1), np.inf).astype(np.float32)
+
+    def near(self, term: np.ndarray, part: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """(half passage, item, cosine) of the pairs to settle; ``part`` is each word's half, ``ends`` each text's last half + 1."""
+        place = np.searchsorted(self.terms, term)
+        telling = np.flatnonzero(np.append(self.terms, -2)[place] == term)
+        used, starts = np.unique(part[telling], return_index=True)
+        if not len(used):
+            return
+        place, edges = place[telling], np.append(starts, len(telling))
+        halves = np.empty((len(used), self.weighted.shape[1]), np.float32)
+        for at in range(0, len(used), 2048):
+            own = edges[at:at + 2049]
+            halves[at:at + 2048] = np.add.reduceat(self.weighted[place[own[0]:own[-1]]], own[:-1] - own[0], axis=0)
+        squares = np.add.reduceat(self.rarity[place] ** 2, starts)
+        owner = np.searchsorted(ends, used, side="right")
+        # A passage is a half with the next one; the last half of a text stands alone.
+        joined = np.append((used[1:] == used[:-1] + 1) & (owner[1:] == owner[:-1]), False)
+        halves[joined] += halves[np.flatnonzero(joined) + 1]
+        squares[joined] += squares[np.flatnonzero(joined) + 1]
+        lengths = np.sqrt(squares)
+        for at in range(0, len(used), 8192):
+            held = halves[at:at + 8192] @ self.targets.T
+            for k, i in zip(*np.nonzero(held >= np.minimum(COSINE * lengths[at:at + 8192, None], self.enough))):
+                yield used[at + k], self.items[i], float(held[k, i] / lengths[at + k])
+
+
+def _spaces(spark: SparkSession, codes: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> list[Space]:
+    """The items' latent spaces, each fitted in a task of its own."""
+    groups = [np.arange(at, min(at + DIMENSIONS, len(offsets) - 1)) for at in range(0, len(offsets) - 1, DIMENSIONS)]
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                space = pickle.dumps(Space(groups[i], codes, offsets, rarity))
+                yield pa.RecordBatch.from_arrays([pa.array([space], pa.binary())], names=["space"])
+
+    fitted = spark.range(0, len(groups), 1, len(groups)).mapInArrow(fit, "space binary").toArrow()
+    return [pickle.loads(x) for x in fitted["space"].to_pylist()]
+
+
 def common_words(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, with one bit for each word of the item."""
     places: dict[int, int] = {}
@@ -120,15 +183,9 @@ def _search(texts: DataFrame, items: pa.Table, kind: str) -> DataFrame:
     if not rarity.any():
         rarity[:] = 1
     lists = [codes[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
-    matrix = np.zeros((len(lists), len(terms)), np.float32)
-    np.add.at(matrix, (np.repeat(np.arange(len(lists)), np.diff(offsets)), codes), rarity[codes])
-    lengths = np.linalg.norm(matrix, axis=1)
-    space = latent_space(matrix)
-    targets = (matrix @ space) / np.maximum(np.linalg.norm(matrix @ space, axis=1, keepdims=True), 1e-6)
+    spaces = _spaces(texts.sparkSession, codes, offsets, rarity)
     answers = [set(sorted(set(x), key=lambda w: (-rarity[w], w))[:ANSWER_WORDS]) for x in lists]
-    names, weighted = items["item"].to_pylist(), space * rarity[:, None]
-    item_type = items["item"].type
-    del matrix
+    names, item_type = items["item"].to_pylist(), items["item"].type
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(terms, pa.large_string())
@@ -142,28 +199,16 @@ def _search(texts: DataFrame, items: pa.Table, kind: str) -> DataFrame:
             parts = -(-sizes // half)
             first = np.cumsum(parts) - parts
             part = np.repeat(first, sizes) + (np.arange(len(codes)) - np.repeat(offsets[:-1], sizes)) // half
-            telling = np.flatnonzero((term >= 0) & (rarity[term] > 0))
-            used, starts = np.unique(part[telling], return_index=True)
-            if not len(used):
-                continue
-            halves = np.add.reduceat(weighted[term[telling]], starts, axis=0)
-            squares = np.add.reduceat(rarity[term[telling]] ** 2, starts)
-            owner = np.searchsorted(first + parts, used, side="right")
-            # A passage is a half with the next one; the last half of a text stands alone.
-            joined = np.append((used[1:] == used[:-1] + 1) & (owner[1:] == owner[:-1]), False)
-            halves[joined] += halves[np.flatnonzero(joined) + 1]
-            squares[joined] += squares[np.flatnonzero(joined) + 1]
             hits = []
-            for at in range(0, len(used), 8192):
-                near = halves[at:at + 8192] @ targets.T / np.sqrt(squares[at:at + 8192])[:, None]
-                for k, i in zip(*np.nonzero(near >= COSINE)):
-                    row = owner[at + k]
-                    begin = offsets[row] + (used[at + k] - first[row]) * half
-                    size = len(lists[i])
+            for space in spaces:
+                for used, item, cosine in space.near(term, part, first + parts):
+                    row = np.searchsorted(first + parts, used, side="right")
+                    begin = offsets[row] + (used - first[row]) * half
+                    size = len(lists[item])
                     text = term[max(offsets[row], begin - size):min(offsets[row + 1], begin + PASSAGE + size)].tolist()
-                    share = common_words(lists[i], text) / size
-                    if share >= COPY or share >= REWORDED and len(answers[i] & set(text)) >= ANSWER * len(answers[i]):
-                        hits.append((row, names[i], float(near[k, i]), share))
+                    share = common_words(lists[item], text) / size
+                    if share >= COPY or share >= REWORDED and len(answers[item] & set(text)) >= ANSWER * len(answers[item]):
+                        hits.append((row, names[item], cosine, share))
             if hits:
                 row, item, cosine, share = zip(*hits)
                 yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(row)), pa.array(item, item_type),

@@ -62,3 +62,19 @@ def test_finds_copies_of_thousands_of_items(spark):
     bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()}
     assert found == {(i, i) for i in range(3000)}
+
+
+def test_finds_items_made_of_common_words(spark):
+    rng = random.Random(5)
+    rare, common = [f"w{i}" for i in range(5000)], [f"c{i}" for i in range(40)]
+    text = lambda n: [rng.choice(common if rng.random() < 0.5 else rare) for _ in range(n)]
+    plain, copied, other = rng.choices(common, k=30), text(30), text(30)
+    docs = [text(100) for _ in range(200)]
+    docs[7][50:50] = plain
+    docs[8][20:20] = other
+    group = text(40) + copied + text(40)
+    docs += [group] * 100  # a third of all documents
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate([plain, copied, other])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table, bench).collect()}
+    assert found == {(7, 0), (8, 2)} | {(i, 1) for i in range(200, 300)}

@@ -6,7 +6,9 @@ value decomposition turns the weighted benchmark passages into small latent
 spaces, each with as many directions as it has items, so that no item loses
 any of its length.  Each passage of a document is projected there and compared
 with every benchmark item: by cosine, and by how much of the item's length it
-holds, which a copy always has.  Pairs that come close are settled on the words
+holds, which a copy always has.  Words that are common in the documents say
+little and are left out, except for items that have hardly any others: these
+get spaces of their own, where all words count.  Pairs that come close are settled on the words
 themselves: the longest common subsequence must cover most of the item, or
 half of it together with nearly all of the item's rarest words, which carry
 its answer.
@@ -23,10 +25,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm.arrow_text import coded_words, gather_runs, text_slices
+from zonelytics.llm.arrow_text import coded_words, gather_runs, segment_sums, text_slices
 
 #: Words in a passage; passages start at every half.
 PASSAGE = 64
+#: Least weight of a telling word; words below it are in a twentieth of all passages.
+TELLING = 3
 #: Items in a latent space, and at most as many directions.
 DIMENSIONS = 256
 COSINE = 0.35
@@ -127,12 +131,17 @@ class Space:
 
 def _spaces(spark: SparkSession, codes: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> list[Space]:
     """The items' latent spaces, each fitted in a task of its own."""
-    groups = [np.arange(at, min(at + DIMENSIONS, len(offsets) - 1)) for at in range(0, len(offsets) - 1, DIMENSIONS)]
+    telling = np.where(rarity < TELLING, 0, rarity)
+    # A copy may lack a quarter of the words; an item must have more telling ones than that to be known by them.
+    plain = segment_sums((telling[codes] > 0).astype(np.int64), offsets) <= (1 - COPY) * np.diff(offsets)
+    groups = [(own[at:at + DIMENSIONS], weights)
+              for own, weights in ((np.flatnonzero(~plain), telling), (np.flatnonzero(plain), np.maximum(rarity, 1)))
+              for at in range(0, len(own), DIMENSIONS)]
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in batch.column(0).to_pylist():
-                space = pickle.dumps(Space(groups[i], codes, offsets, rarity))
+                space = pickle.dumps(Space(groups[i][0], codes, offsets, groups[i][1]))
                 yield pa.RecordBatch.from_arrays([pa.array([space], pa.binary())], names=["space"])
 
     fitted = spark.range(0, len(groups), 1, len(groups)).mapInArrow(fit, "space binary").toArrow()
@@ -179,9 +188,6 @@ def _search(texts: DataFrame, items: pa.Table, kind: str) -> DataFrame:
         return texts.sparkSession.createDataFrame([], schema)
     number, often = passage_counts(texts, terms)
     rarity = np.log((number + 1) / (often + 1)).astype(np.float32)
-    rarity[rarity < 3] = 0  # in a twentieth of all passages: says nothing about an item
-    if not rarity.any():
-        rarity[:] = 1
     lists = [codes[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
     spaces = _spaces(texts.sparkSession, codes, offsets, rarity)
     answers = [set(sorted(set(x), key=lambda w: (-rarity[w], w))[:ANSWER_WORDS]) for x in lists]

@@ -43,5 +43,20 @@ def test_equals_brute_force(spark):
         assert found[i].n_lines == (len(texts[i].split("\n")) if texts[i] is not None else 0)
 
 
+def test_long_lines_at_the_threshold(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(1500):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=600))
+        other = list(line)
+        for at in range(40, 600, 70):  # eight edits of one character leave a similarity of 0.805
+            other[at] = "#"
+        texts.append((line, "".join(other)))
+    assert len(runs(texts[0][0]) & runs(texts[0][1])) >= 0.8 * len(runs(texts[0][0]) | runs(texts[0][1]))
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert [i for i, x in enumerate(texts) if found[i] != x[0]] == []
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

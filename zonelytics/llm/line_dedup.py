@@ -1,8 +1,8 @@
 """Removal of repeated lines, also of nearly equal ones, from whole documents.
 
 A line is the set of its runs of eight characters.  The smallest hashes of the
-set are its MinHash signature; each three neighbours among them form a key (in
-short lines also each two), so lines that share most runs share many keys.  Lines with a common key are
+set are its MinHash signature; each two neighbours among them form a key, so
+lines that share most runs share most keys.  Lines with a common key are
 compared exactly, linked where their Jaccard similarity reaches the threshold,
 and joined into groups; the first line of a group, by document id and place,
 stays.  All of it is DataFrame work inside the JVM.
@@ -18,8 +18,8 @@ from zonelytics.llm.storage import written
 
 CHARACTERS = 8
 THRESHOLD = 0.8
-#: Keys of a line.  Two lines at the threshold share each with a chance of about one half.
-KEYS = 10
+#: Keys of a line.  Two lines at the threshold share each with a chance of about 0.64.
+KEYS = 12
 #: Upper bound of what is broadcast to find the lines that may have a like.
 SLOTS = 1 << 20
 
@@ -42,7 +42,7 @@ def least_distinct(ordered: str, count: int) -> Column:
 
 
 def neighbours(values: Column) -> Column:
-    """A hash of each two neighbours in an array; used twice, of each three."""
+    """A hash of each two neighbours in an array."""
     n = F.greatest(F.size(values) - 1, F.lit(0))
     return F.zip_with(F.slice(values, 1, n), F.slice(values, 2, n), lambda a, b: F.xxhash64(a, b))
 
@@ -56,14 +56,12 @@ def document_lines(texts: DataFrame) -> DataFrame:
 def first_lines(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Places (``doc``, ``version``, ``nth``) of the lines that stay."""
     hashes = document_lines(texts).select("id", F.unhex(F.md5("line")).alias("digest"), F.sort_array(run_hashes("line")).alias("runs"))
-    marks = hashes.select("id", "digest", least_distinct("runs", KEYS + 2).alias("least"))
+    marks = hashes.select("id", "digest", least_distinct("runs", KEYS + 1).alias("least"))
     distinct = marks.groupBy("digest").agg(F.min("id").alias("place"), F.first("least").alias("least"))
     # Short numbers name the lines from here on; they are fixed once they are written.
     distinct = written(distinct.select("place", "least", F.monotonically_increasing_id().alias("id")), "distinct-lines")
     # Sets of fewer than four can't reach the threshold unless they are equal.
-    items = distinct.where("size(least) > 3").select("id", neighbours(F.col("least")).alias("pairs"))
-    items = items.select("id", F.lit(1).alias("size"), F.when(F.size("pairs") <= KEYS, F.concat(
-        "pairs", neighbours(F.col("pairs")))).otherwise(neighbours(F.col("pairs"))).alias("keys"))
+    items = distinct.where("size(least) > 3").select("id", F.lit(1).alias("size"), neighbours(F.col("least")).alias("keys"))
 
     def contents(ids: DataFrame) -> DataFrame:
         places = distinct.join(ids, "id").select("id", "place")

@@ -36,6 +36,19 @@ def test_counts_and_gain(spark, monkeypatch):
     assert sum(found[i].score for i in held) > sum(found[i].base_score for i in held)
 
 
+def test_every_training_text_trains_the_network(spark, monkeypatch):
+    monkeypatch.setattr(lm, "START", 1)
+    texts = ["a b c d e f g h"] * 6
+
+    def score(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        return {r.doc_id: r.score for r in lm.score_texts(docs, F.lit(True)).collect()}[0]
+
+    before = score(texts)
+    for i in (1, 3, 5):  # the same words in another order: only the network can tell
+        assert abs(score(texts[:i] + ["h g f e d c b a"] + texts[i + 1:]) - before) > 1e-4, i
+
+
 def test_probabilities_sum_to_one():
     weights = lm.new_weights()
     state = np.full((lm.VOCABULARY, lm.STATE), 0.3, np.float32)

@@ -30,8 +30,6 @@ VOCABULARY = CLASSES * CLASSES
 HEAD = 50_000
 STATE = 24
 WINDOW = 32
-#: One in so many training texts also trains the network; all of them are counted.
-SHARE = 16
 #: Texts that give the network its start before the tasks go on with it in parallel.
 START = 2_000
 Weights = dict[str, np.ndarray]
@@ -238,8 +236,7 @@ def score_texts(documents: DataFrame, is_training, *, id_column: str = "doc_id",
             flat = np.concatenate([weights[k].ravel() for k in sorted(weights)]).astype(float) * seen
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(flat))), pa.array(np.append(seen, flat))], names=["at", "x"])
 
-    chosen = texts.where(F.col("train") & (F.pmod(F.xxhash64("id"), F.lit(SHARE)) == 0)).select("text")
-    sums = chosen.mapInArrow(learn, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+    sums = texts.where("train").select("text").mapInArrow(learn, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
     weights = first
     if len(sums):
         flat = np.zeros(len(sums))

@@ -26,6 +26,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
             start = stop
 
 
+def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 bytes of all texts end to end, and the offsets at which each starts (one more than texts)."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(texts) or not texts.buffers()[2]:
+        return b"", np.zeros(len(texts) + 1, np.int64)
+    return texts.buffers()[2].slice(offsets[0], offsets[-1] - offsets[0]).to_pybytes(), offsets - offsets[0]
+
+
 def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The items of an array of lists, and the offsets at which each list starts (one more than lists)."""
     offsets = lists.offsets.to_numpy()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import bag_minhash, decontamination, exact_search, language_id, line_dedup, pieces, recurrent_lm, toxicity, url_filter
+from zonelytics.llm import bag_minhash, decontamination, exact_search, language_id, lexical_search, line_dedup, pieces, recurrent_lm, toxicity, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -76,6 +76,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's terms best."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def fold(count: int):
     """A document's fold: the checksum of its id as text, by remainder."""
     return F.crc32(F.col("doc_id").cast("string")) % count

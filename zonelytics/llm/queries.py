@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelytics.llm import bag_minhash, decontamination, exact_search, language_id, lexical_search, line_dedup, pieces, recurrent_lm, toxicity, url_filter
+from zonelytics.llm import bag_minhash, decontamination, exact_search, language_id, lexical_search, line_dedup, pieces, recurrent_lm, suffix_dedup, toxicity, url_filter
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 4096
@@ -81,6 +81,12 @@ def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
     return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def fold(count: int):
     """A document's fold: the checksum of its id as text, by remainder."""
     return F.crc32(F.col("doc_id").cast("string")) % count

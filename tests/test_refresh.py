@@ -1,8 +1,15 @@
 import os
 import tempfile
+from collections import Counter
 
+import pytest
+
+from zonelytics.plans import database as DB
 from zonelytics.plans import queries as Q
+from zonelytics.plans.handover import describe_columns
 from zonelytics.plans.refresh import refresh_all
+from zonelytics.sinks import catalog
+from zonelytics.sinks.tables import read_csv, read_tsv
 
 QUERIES = {
     "mta_ridership": Q.clean_ridership,
@@ -14,6 +21,10 @@ QUERIES = {
 }
 
 
+def rows(table):
+    return Counter(map(str, table.collect()))
+
+
 def test_refresh_writes_every_table_and_is_repeatable(spark, small):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/refresh"
     first = {r.table_name: r.row_count for r in refresh_all(spark, small, out).collect()}
@@ -25,5 +36,48 @@ def test_refresh_writes_every_table_and_is_repeatable(spark, small):
         assert os.path.isdir(f"{out}/side/{side}"), side
     for export in ("master_dashboard", "analysis_dashboard"):
         assert spark.read.csv(f"{out}/exports/{export}").count() == first[export]
+    for name, read, kind in (("mta_ridership", read_csv, "csv"), ("nypd_arrests", read_csv, "csv"),
+                             ("restaurant_inspections", read_csv, "csv"), ("hotel_reviews", read_tsv, "tsv")):
+        clean = spark.read.parquet(f"{out}/{name}")
+        assert rows(read(spark, f"{out}/{kind}/{name}", clean.schema)) == rows(clean)
     assert spark.table("neighborhood_analytics").count() == Q.neighborhood_analytics(spark, small).count()
     assert spark.table("master_zip_spine").count() == Q.zip_spine_master(spark, small).count()
+
+
+def test_dashboards_from_a_database(spark, small):
+    name = "test_city"
+    with pytest.raises(LookupError):
+        DB.rebuild_dashboards(spark, name)
+    catalog.create_database(spark, name, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with pytest.raises(LookupError):
+        DB.rebuild_dashboards(spark, name)
+    for _ in range(2):  # a second run gives the same tables
+        DB.fill_database(name, Q._clean_four(spark, small))
+        DB.rebuild_dashboards(spark, name)
+        other = spark.newSession()
+        for table, query in (("master_dashboard", Q.master_dashboard), ("analysis_dashboard", Q.analysis_dashboard),
+                             ("neighborhood_analytics", Q.neighborhood_analytics)):
+            assert rows(other.table(f"{name}.{table}")) == rows(query(spark, small)), table
+    found = {r.zipcode: r for r in DB.compare_indexes(spark, name).collect()}
+    analytics, master = {}, {r.zip_int: r.tourist_satisfaction_index for r in Q.satisfaction_components_by_zip(spark, small).collect()}
+    for r in Q.neighborhood_analytics(spark, small).collect():
+        analytics.setdefault(r.zipcode, []).append(r.tourist_satisfaction_index)
+    assert {z: (r.analysis_index_low, r.analysis_index_high, r.master_index) for z, r in found.items()} == {
+        z: (min(i), max(i), master.get(int(z[:5]))) for z, i in analytics.items()}
+
+
+def test_named_table_can_replace_itself_and_change_columns(spark):
+    catalog.create_database(spark, "test_swap", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    catalog.replace_named_table(spark.range(5), "test_swap", "t")
+    reader = spark.table("test_swap.t")
+    catalog.replace_named_table(spark.table("test_swap.t").where("id > 1"), "test_swap", "t")
+    assert reader.count() in (3, 5) and spark.table("test_swap.t").count() == 3
+    catalog.replace_named_table(spark.range(2).selectExpr("id", "'x' AS name"), "test_swap", "t")
+    assert spark.table("test_swap.t").columns == ["id", "name"]
+
+
+def test_columns_are_described(spark):
+    nan = float("nan")
+    table = spark.createDataFrame([("a", 0.0, 1), ("", -0.0, 1), (None, nan, None), ("A ", nan, 2), ("é" * 99, None, 2), ("é" * 99, 1.5, 2)], "t string, x double, n int")
+    assert {tuple(r)[1:] for r in describe_columns(table, "made_up").collect()} == {("t", 6, 4, 3, 201), ("x", 6, 5, 3, None), ("n", 6, 5, 2, None)}
+    assert {tuple(r)[1:] for r in describe_columns(table.limit(0), "made_up").collect()} == {("t", 0, 0, 0, 0), ("x", 0, 0, 0, None), ("n", 0, 0, 0, None)}

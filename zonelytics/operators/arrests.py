@@ -134,7 +134,7 @@ def parse_arrests(feed: DataFrame) -> DataFrame:
 def _zip_ok(zipcode):
     text = strip_ctl(zipcode)
     number = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
-    return number.between(*ZIP_RANGE)
+    return F.coalesce(number.between(*ZIP_RANGE), F.lit(False))
 
 
 def locate_arrests(parsed: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -5,11 +5,8 @@ A review document is one JSON object per line laid out by column:
 every other column contributes the value stored under the same row key.
 
 Map lookup in Spark is a linear scan, so looking each row key up in 27 maps
-would be quadratic in the document size.  Instead every map is exploded to
-``(document, column, row_key, value)`` cells and the cells are regrouped by
-``(document, row_key)``.  All cells of a document are produced by one task,
-so the map-side partial aggregate already assembles the rows and the shuffle
-carries one row per review.
+would be quadratic in the document size.  Instead the maps are exploded to cells,
+which are regrouped by document and row key.
 """
 
 from __future__ import annotations
@@ -18,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonelytics.functions.parsing import parse_double
+
 # Columns of a review document, in document order.
 DOC_COLUMNS = (
     "title", "text", "author", "offering_id", "num_helpful_votes", "review_id", "via_mobile",
@@ -72,23 +71,35 @@ def raw_review_rows(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     Empty strings and JSON nulls are NULL; absent columns and keys are NULL.
     Carries the document's ``file_name``, ``line_no`` and ``loaded_at``.
 
-    A document is one input row, so its reviews are assembled in the task
-    that parsed it: the keys of the ``text`` column are exploded and every
-    other column is a map lookup by that key.  No shuffle is needed however
-    many reviews a document holds.
+    The cells of all columns are exploded and regrouped by row key, so the work
+    grows with the number of cells however many reviews a document holds.  One
+    task explodes a whole document, so its partial aggregate already assembles
+    the reviews.  A key that a column names twice keeps its greatest value.
     """
     ok = classify_docs(docs, doc_col).where(F.col("doc_status") == "ok")
-    keyed = ok.select("file_name", "line_no", "loaded_at", "d",
-                      F.explode(F.map_keys(F.col(f"d.{ANCHOR}"))).alias("row_key"))
-    values = []
-    for c in DOC_COLUMNS:
-        value = F.try_element_at(F.col("d")[c], F.col("row_key"))
-        values.append(F.when(value != "", value).alias(_raw(c)))
-    return keyed.select("file_name", "line_no", "row_key", "loaded_at", *values)
+    cells = F.flatten(F.array(*[
+        F.transform(F.coalesce(F.map_entries(F.col("d")[c]), F.array()),
+                    lambda e, i=i: F.struct(F.lit(i).alias("place"), e["key"].alias("row_key"), F.when(e["value"] != "", e["value"]).alias("value")))
+        for i, c in enumerate(DOC_COLUMNS)]))
+    document = ["file_name", "line_no", "loaded_at", "copy"]
+    # Delivered copies of a line are documents of their own.
+    exploded = ok.withColumn("copy", F.monotonically_increasing_id()).select(*document, F.inline(cells))
+    anchor = DOC_COLUMNS.index(ANCHOR)
+    rows = exploded.where((F.col("place") == anchor) | F.col("value").isNotNull()).groupBy(*document, "row_key").agg(
+        F.count_if(F.col("place") == anchor).alias("anchors"),
+        *[F.max(F.when(F.col("place") == i, F.col("value"))).alias(_raw(c)) for i, c in enumerate(DOC_COLUMNS)])
+    return rows.where("anchors > 0").select("file_name", "line_no", "row_key", "loaded_at", *map(_raw, DOC_COLUMNS))
+
+
+def _number(value, kind: str):
+    """The text as a number of the column's type; ``93466.0`` and ``1.3543e12`` are whole numbers too."""
+    if kind == "double":
+        return parse_double(value)
+    return F.coalesce(value.try_cast(kind), value.try_cast("decimal(38,6)").try_cast(kind))
 
 
 def _typed(raw_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    cols = [F.col(_raw(src)).try_cast(kind).alias(name) if kind != "string" else F.col(_raw(src)).alias(name)
+    cols = [(F.col(_raw(src)) if kind == "string" else _number(F.col(_raw(src)), kind)).alias(name)
             for name, kind, src in ROW_COLUMNS]
     return raw_rows.select(*cols, *keep)
 

@@ -22,7 +22,10 @@ from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
 from zonelytics.operators.spatial import boundary_summary
 from zonelytics.plans import dashboards as D
+from zonelytics.plans.database import compare_indexes, fill_database, rebuild_dashboards
+from zonelytics.plans.handover import hand_over
 from zonelytics.plans.refresh import refresh_all
+from zonelytics.sinks.catalog import create_database
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 
@@ -336,6 +339,25 @@ def refresh_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return refresh_all(spark, root, output_root(spark))
 
 
+def dashboards_from_database(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a database with the clean tables, rebuild both dashboards from it and compare their indexes.
+
+    ``spark.zonelytics.database`` names the database (``city_analytics`` if unset).
+    """
+    database = spark.conf.get("spark.zonelytics.database", "city_analytics")
+    create_database(spark, database, f"{output_root(spark)}/{database}")
+    fill_database(database, _clean_four(spark, root))
+    rebuild_dashboards(spark, database)
+    return compare_indexes(spark, database)
+
+
+def clean_files_handover(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean tables as text files and describe every column as a reader gets it."""
+    ridership, reviews, inspections, arrests = _clean_four(spark, root)
+    return hand_over(spark, {"mta_ridership": ridership, "nypd_arrests": arrests, "restaurant_inspections": inspections,
+                             "hotel_reviews": reviews}, f"{output_root(spark)}/handover")
+
+
 # --- review rating model ----------------------------------------------------------
 
 def review_overall_from_text(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,7 @@ def refresh_ridership(spark: SparkSession, root: str, out: str) -> None:
         replace_table(T.rejects_from_ranked(ranked), f"{out}/side/ridership_rejects")
     finally:
         ranked.unpersist()
+    write_csv(spark.read.parquet(f"{out}/mta_ridership"), f"{out}/csv/mta_ridership")
     write_profile_report(P.profile_report(P.profile(read_feed(spark, root, "ridership_feed"))),
                          f"{out}/side/ridership_profile_report")
 
@@ -77,6 +78,7 @@ def refresh_inspections(spark: SparkSession, root: str, out: str) -> None:
 def refresh_reviews(spark: SparkSession, root: str, out: str) -> None:
     docs = read_feed(spark, root, "review_docs")
     replace_table(R.clean_reviews(docs), f"{out}/hotel_reviews")
+    write_tsv(spark.read.parquet(f"{out}/hotel_reviews"), f"{out}/tsv/hotel_reviews")
     write_tsv(R.review_summary_lines(R.review_summary(docs)).orderBy("position").select("label", "value"),
               f"{out}/side/review_summary")
     replace_table(R.review_audit(docs), f"{out}/side/review_audit")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -17,21 +18,32 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+# Fields that hold separators, quotes or line breaks are quoted and inner quotes doubled; a
+# backslash is an ordinary character.  With these options a table reads back as it was written.
+_TEXT = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False,
+         "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "lineSep": "\n"}
+# Rows of one text file at most: a file with line breaks inside fields is read by a single task.
+FILE_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV; fields quoted only when needed, inner quotes doubled, missing values empty."""
-    (df.write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    """Headered CSV; missing values and empty text are empty fields."""
+    df.write.mode("overwrite").options(**_TEXT, header=True, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
     """Headerless tab-separated lines (label and value reports, review rows)."""
-    (df.write.mode("overwrite").option("sep", "\t").option("header", False)
-     .option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    df.write.mode("overwrite").options(**_TEXT, sep="\t", header=False, maxRecordsPerFile=FILE_ROWS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_csv`` wrote, with the given columns and types; a malformed line is an error."""
+    return spark.read.schema(schema).options(**_TEXT, header=True, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_tsv`` wrote."""
+    return spark.read.schema(schema).options(**_TEXT, sep="\t", header=False, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def export_directory(df: DataFrame, path: str) -> None:

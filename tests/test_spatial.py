@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.operators import arrests as A
 from zonelytics.operators import ridership as T
-from zonelytics.operators.spatial import boundary_polygons, boundary_summary, containing_zone, nearest_zone
+from zonelytics.operators.spatial import _zone_lists, boundary_polygons, boundary_summary, containing_zone, nearest_zone
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 _POLY = re.compile(r"\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\)")
@@ -137,3 +137,25 @@ def test_boundary_of_many_points(spark):
     points = spark.createDataFrame([(0.0, 0.0), (0.01, 0.01), (0.0, 0.0199), (0.0, 0.0201)], "latitude double, longitude double")
     found = {(r.latitude, r.longitude): r.zipcode for r in containing_zone(points, zones).collect()}
     assert found == {(0.0, 0.0): None, (0.01, 0.01): "00001", (0.0, 0.0199): "00001", (0.0, 0.0201): None}
+
+
+def test_stray_vertex_needs_few_cells(spark):
+    """A zone whose ring strays to the origin is listed in a few hundred cells and still found."""
+    zones = spark.createDataFrame([(1, "00001", "POLYGON ((-74 40, -73.9 40, 0 0, -73.9 40.1, -74 40.1))"),
+                                   (2, "00002", "POLYGON ((-73.99 40.01, -73.98 40.01, -73.98 40.02, -73.99 40.02))"),
+                                   (3, "00003", "POLYGON ((-1e8 50, 1e8 50, 1e8 60, -1e8 60))")], "line_no long, modzcta string, the_geom string")
+    assert _zone_lists(boundary_polygons(zones)).count() < 400
+    points = _point_frame(spark, [(40.05, -73.95), (40.015, -73.985), (20.02, -36.95), (40.5, -73.95), (55.0, 3.0)])
+    found = {r.latitude: r.zipcode for r in containing_zone(points, zones).collect()}
+    assert found == {40.05: "00001", 40.015: "00001", 20.02: "00001", 40.5: None, 55.0: "00003"}
+
+
+def test_records_are_not_shuffled_by_place(spark, small):
+    """Only the keys of duplicate records deal ridership out anew, and nothing does so with arrests."""
+    ridership = T.clean_ridership(spark.read.parquet(f"{small}/ridership_feed.parquet"), read_centroids(spark, small))
+    arrests = A.clean_arrests(spark.read.parquet(f"{small}/arrest_feed.parquet"), read_boundaries(spark, small))
+    plans = [t._jdf.queryExecution().executedPlan().toString() for t in (ridership, arrests)]
+    assert all("SortMergeJoin" not in p for p in plans)
+    exchanges = [[line for line in p.splitlines() if "Exchange hashpartitioning" in line and "level#" not in line] for p in plans]
+    assert len(exchanges[0]) == 1 and "transit_timestamp" in exchanges[0][0] and "latitude" not in exchanges[0][0]
+    assert exchanges[1] == [] and plans[1].count("arrest_feed") == 1

@@ -19,7 +19,7 @@ from zonelytics.functions.parsing import (
     strip_ctl,
     truncate_to_int,
 )
-from zonelytics.operators.spatial import containing_zone
+from zonelytics.operators.spatial import attach_containing_zone, containing_zone
 
 # Field names of a raw arrest record, in file order.
 ARREST_FIELDS = (
@@ -139,9 +139,7 @@ def _zip_ok(zipcode):
 
 def locate_arrests(parsed: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Attach the containing zone and the final ``reason`` (NULL for kept rows)."""
-    located = parsed.where(F.col("stage_reason").isNull())
-    zones = containing_zone(located, boundaries)
-    with_zone = parsed.join(zones, ["latitude", "longitude"], "left")
+    with_zone = attach_containing_zone(parsed, boundaries).withColumn("zipcode", F.col("zone.zipcode"))
     final_reason = F.coalesce(
         F.col("stage_reason"),
         F.when(F.col("zipcode").isNull(), F.lit("no_zone")),

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelytics.functions.parsing import parse_double
-
 # Columns of a review document, in document order.
 DOC_COLUMNS = (
     "title", "text", "author", "offering_id", "num_helpful_votes", "review_id", "via_mobile",
@@ -77,31 +75,24 @@ def raw_review_rows(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     the reviews.  A key that a column names twice keeps its greatest value.
     """
     ok = classify_docs(docs, doc_col).where(F.col("doc_status") == "ok")
-    cells = F.flatten(F.array(*[
-        F.transform(F.coalesce(F.map_entries(F.col("d")[c]), F.array()),
-                    lambda e, i=i: F.struct(F.lit(i).alias("place"), e["key"].alias("row_key"), F.when(e["value"] != "", e["value"]).alias("value")))
-        for i, c in enumerate(DOC_COLUMNS)]))
+    cells = F.expr("flatten(array(" + ", ".join(
+        f"transform(coalesce(map_entries(d.`{c}`), array()), e -> struct({i} AS place, e.key AS row_key, nullif(e.value, '') AS value))"
+        for i, c in enumerate(DOC_COLUMNS)) + "))")
     document = ["file_name", "line_no", "loaded_at", "copy"]
     # Delivered copies of a line are documents of their own.
     exploded = ok.withColumn("copy", F.monotonically_increasing_id()).select(*document, F.inline(cells))
     anchor = DOC_COLUMNS.index(ANCHOR)
     rows = exploded.where((F.col("place") == anchor) | F.col("value").isNotNull()).groupBy(*document, "row_key").agg(
         F.count_if(F.col("place") == anchor).alias("anchors"),
-        *[F.max(F.when(F.col("place") == i, F.col("value"))).alias(_raw(c)) for i, c in enumerate(DOC_COLUMNS)])
+        *[F.expr(f"max(CASE WHEN place = {i} THEN value END) AS {_raw(c)}") for i, c in enumerate(DOC_COLUMNS)])
     return rows.where("anchors > 0").select("file_name", "line_no", "row_key", "loaded_at", *map(_raw, DOC_COLUMNS))
 
 
-def _number(value, kind: str):
-    """The text as a number of the column's type; ``93466.0`` and ``1.3543e12`` are whole numbers too."""
-    if kind == "double":
-        return parse_double(value)
-    return F.coalesce(value.try_cast(kind), value.try_cast("decimal(38,6)").try_cast(kind))
-
-
 def _typed(raw_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    cols = [(F.col(_raw(src)) if kind == "string" else _number(F.col(_raw(src)), kind)).alias(name)
-            for name, kind, src in ROW_COLUMNS]
-    return raw_rows.select(*cols, *keep)
+    """Numbers in their column's type: ``93466.0`` and ``1.3543e12`` are whole numbers too, ``4d`` is none."""
+    form = {"string": "{0}", "double": "CASE WHEN NOT rlike({0}, '[0-9.][dDfF] *$') THEN try_cast({0} AS double) END",
+            "bigint": "coalesce(try_cast({0} AS bigint), try_cast(try_cast({0} AS decimal(38,6)) AS bigint))"}
+    return raw_rows.selectExpr(*[f"{form[kind].format(_raw(src))} AS {name}" for name, kind, src in ROW_COLUMNS], *keep)
 
 
 def _has_content(raw_rows_col=None):

@@ -23,7 +23,7 @@ from zonelytics.functions.parsing import (
     strip_ws,
     weekday_name,
 )
-from zonelytics.operators.spatial import nearest_zone
+from zonelytics.operators.spatial import attach_nearest_zone, nearest_zone
 
 # Field names of a raw ridership record, in file order.
 RIDERSHIP_FIELDS = (
@@ -101,10 +101,11 @@ def dedupe_earliest(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy(*DEDUPE_KEY).agg(best).select(*DEDUPE_KEY, "best.*")
 
 
-def to_clean(rows: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def to_clean(rows: DataFrame, centroids: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean columns of the accepted records, with the ZIP of the nearest centroid."""
     ts = F.col("transit_timestamp")
     return (
-        rows.join(zones.select("latitude", "longitude", "zipcode"), ["latitude", "longitude"], "left")
+        attach_nearest_zone(rows, centroids)
         .select(
             ts,
             F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
@@ -115,16 +116,14 @@ def to_clean(rows: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) ->
             empty_to_null("borough_raw").alias("borough"),
             empty_to_null(F.lower("payment_raw")).alias("payment_method"),
             empty_to_null("fare_raw").alias("fare_class"),
-            "ridership", "transfers", "latitude", "longitude", "zipcode", *extra,
+            "ridership", "transfers", "latitude", "longitude", F.col("zone.zipcode").alias("zipcode"), *extra,
         )
     )
 
 
 def clean_ridership(feed: DataFrame, centroids: DataFrame) -> DataFrame:
     """Typed, ZIP-tagged ridership records, one per (hour, station, payment method, fare class)."""
-    winners = dedupe_earliest(_candidates(parse_ridership(feed)))
-    zones = nearest_zone(winners, centroids)
-    return to_clean(winners, zones)
+    return to_clean(dedupe_earliest(_candidates(parse_ridership(feed))), centroids)
 
 
 def station_nearest_zip(feed: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -163,4 +162,4 @@ def rejects_from_ranked(ranked: DataFrame) -> DataFrame:
 def clean_from_ranked(ranked: DataFrame, centroids: DataFrame) -> DataFrame:
     """Clean rows from the output of ``rank_deliveries`` (shares its shuffle with the rejects)."""
     winners = ranked.where(F.col("reason").isNull() & (F.col("delivery") == 1))
-    return to_clean(winners, nearest_zone(winners, centroids))
+    return to_clean(winners, centroids)

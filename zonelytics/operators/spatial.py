@@ -9,13 +9,12 @@ Two joins place records in ZIP zones:
   contains a point (inside the outer ring, outside every hole, on no edge or
   vertex).  Used for arrests.
 
-Neither join compares every point with every zone.  Both index the zones on a
-grid of square cells and equi-join points to zones on the cell key, so the
-work per point is a handful of candidates.  The zone side is a fixed-size
-lookup; it is broadcast only after its row count is checked against a limit,
-otherwise the join shuffles like any other equi-join.  Points are made
-distinct before the join and the caller joins the answer back, so a hot
-station or precinct costs one lookup, not one per record.
+Both joins look a record up by the grid cell that it lies in.  The zones are
+gathered into one row per cell first, with all that a record there can need, so
+each record meets at most one row per cell size and finds its zone by looking
+through that row's short list.  Records are neither shuffled nor regrouped while
+the lookup is small enough for Spark to broadcast it; a larger lookup is joined
+through a shuffle on the cell.
 """
 
 from __future__ import annotations
@@ -25,110 +24,68 @@ from pyspark.sql import functions as F
 
 from zonelytics.functions.parsing import is_finite
 
-# Largest lookup (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-# Cell sizes in degrees tried in turn by the nearest-centroid search.  The first
-# resolves every point within 1/16 degree of a centroid from its 3 x 3 block of
-# cells; the last puts every finite coordinate in one of two cells per axis, so
-# the few far-away points left over see every centroid.
-NEAREST_LEVELS = (1 / 16, 1e300)
-
-# Cell size in degrees of the polygon index.
-POLYGON_CELL = 1 / 64
-
-
-def checked_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows.
-
-    The count runs one small job on the lookup.  Above the limit the frame is
-    returned unchanged and Spark plans a shuffled join.
-    """
-    return F.broadcast(df) if df.limit(row_limit + 1).count() <= row_limit else df
+# Cell sizes in degrees.  A zone is listed in cells of the first size of which at most
+# COVER x COVER, or one more each way, cover it; the last size holds everything in four cells.
+ZONE_CELLS = (1 / 64, 1.0, 1e300)
+COVER = 16
+# For centroids: the first size settles every point within 1/16 degree of a centroid, the last all others.
+CENTROID_CELLS = (1 / 16, 1e300)
 
 
 def _cell(value: Column, size: float) -> Column:
-    return F.floor(value / F.lit(size))
+    return F.floor(value / F.lit(size)).cast("bigint")
 
 
-def _centroid_cells(centroids: DataFrame, size: float) -> DataFrame:
-    """Each centroid repeated in the 3 x 3 block of cells around its own."""
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    base = centroids.where(is_finite(F.col("lat")) & is_finite(F.col("lon"))).select(
-        F.col("zipcode").alias("c_zip"), F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-        _cell(F.col("lat"), size).alias("home_y"), _cell(F.col("lon"), size).alias("home_x"))
-    return (
-        base.select("*", F.explode(offsets).alias("dy"))
-        .select("*", F.explode(offsets).alias("dx"))
-        .select("c_zip", "c_lat", "c_lon",
-                (F.col("home_y") + F.col("dy")).alias("cell_y"), (F.col("home_x") + F.col("dx")).alias("cell_x"))
-    )
+def _with_list(rows: DataFrame, lists: DataFrame, level: int, size: float, wanted: Column) -> DataFrame:
+    """Add ``found``, the list of the cell of this size that each wanted row lies in; null if there is none."""
+    at = lists.where(F.col("level") == level).select(F.col("y").alias("at_y"), F.col("x").alias("at_x"), F.col("found"))
+    keyed = rows.withColumns({"at_y": F.when(wanted, _cell(F.col("p_lat"), size)), "at_x": F.when(wanted, _cell(F.col("p_lon"), size))})
+    return keyed.join(at, ["at_y", "at_x"], "left").drop("at_y", "at_x")
+
 
+def _centroid_lists(centroids: DataFrame) -> DataFrame:
+    """For each cell, the centroids of the 3 x 3 block of cells around it."""
+    block = F.array(*[F.struct(F.lit(y).alias("dy"), F.lit(x).alias("dx")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    sizes = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(size).alias("size")) for i, size in enumerate(CENTROID_CELLS)])
+    known = centroids.where(is_finite(F.col("lat")) & is_finite(F.col("lon")))
+    cells = known.select("*", F.inline(sizes)).select("*", F.inline(block))
+    return cells.groupBy(
+        "level", (F.floor(F.col("lat") / F.col("size")) + F.col("dy")).alias("y"), (F.floor(F.col("lon") / F.col("size")) + F.col("dx")).alias("x")
+    ).agg(F.collect_list(F.struct("zipcode", "lat", "lon")).alias("found"))
 
-def nearest_zone(points: DataFrame, centroids: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                 row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Nearest ZIP centroid of each distinct point.
 
-    Returns ``lat``, ``lon``, ``zipcode``, ``centroid_lat``, ``centroid_lon``
-    and ``dist_sq``, one row per distinct (``lat``, ``lon``) pair of
-    ``points``.  A point with a non-finite coordinate gets ``00000`` and NULL
-    centroid and distance.
+def attach_nearest_zone(rows: DataFrame, centroids: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """The rows with ``zone``: ``dist_sq``, ``zipcode``, ``lat`` and ``lon`` of the nearest ZIP centroid.
 
-    The search runs over levels of growing cell size.  At each level a point
-    is joined to the centroids of its 3 x 3 block of cells; the best of them is
-    final when it lies within one cell width, because every centroid outside
-    the block is farther than that.  Points left over go to the next level;
-    the last level's block holds every centroid.
+    The best centroid of the block around a row's cell is final if it lies
+    within one cell width, because every centroid outside is farther than that.
+    The block of the last size holds every centroid.  A row with a coordinate
+    that is no finite number gets the ZIP ``00000`` without centroid and
+    distance; a null coordinate gives a null ``zone``.
     """
-    pts = points.select(F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")).distinct()
-    finite = is_finite(F.col("p_lat")) & is_finite(F.col("p_lon"))
-    pending = pts.where(finite)
-    found = []
-    # Each level repeats every centroid in nine cells.
-    small = centroids.limit(row_limit // 9 + 1).count() <= row_limit // 9
-    for level, size in enumerate(NEAREST_LEVELS):
-        last = level == len(NEAREST_LEVELS) - 1
-        in_range = (F.abs(F.col("p_lat")) < F.lit(1e12 * size)) & (F.abs(F.col("p_lon")) < F.lit(1e12 * size))
-        cells = _centroid_cells(centroids, size)
-        cells = F.broadcast(cells) if small else cells
-        probe = pending.where(in_range).select(
-            "p_lat", "p_lon",
-            _cell(F.col("p_lat"), size).alias("cell_y"), _cell(F.col("p_lon"), size).alias("cell_x"))
-        d_lat = F.col("p_lat") - F.col("c_lat")
-        d_lon = F.col("p_lon") - F.col("c_lon")
-        best = (
-            probe.join(cells, ["cell_y", "cell_x"], "left")
-            .groupBy("p_lat", "p_lon")
-            .agg(F.min(F.when(F.col("c_zip").isNotNull(), F.struct(
-                (d_lat * d_lat + d_lon * d_lon).alias("dist_sq"),
-                F.col("c_zip").alias("zipcode"),
-                F.col("c_lat").alias("centroid_lat"),
-                F.col("c_lon").alias("centroid_lon"),
-            ))).alias("best"))
-        )
-        if last:
-            found.append(best.where(F.col("best").isNotNull()))
-            break
-        bound = F.lit(size * size)
-        done = F.col("best").isNotNull() & (F.col("best.dist_sq") <= bound)
-        found.append(best.where(done))
-        pending = best.where(~done).select("p_lat", "p_lon").unionByName(pending.where(~in_range))
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    located = result.select(
-        F.col("p_lat").alias(lat), F.col("p_lon").alias(lon),
-        F.col("best.zipcode").alias("zipcode"),
-        F.col("best.centroid_lat").alias("centroid_lat"),
-        F.col("best.centroid_lon").alias("centroid_lon"),
-        F.col("best.dist_sq").alias("dist_sq"),
-    )
-    non_finite = pts.where(~finite).select(
-        F.col("p_lat").alias(lat), F.col("p_lon").alias(lon), F.lit("00000").alias("zipcode"),
-        F.lit(None).cast("double").alias("centroid_lat"), F.lit(None).cast("double").alias("centroid_lon"),
-        F.lit(None).cast("double").alias("dist_sq"),
-    )
-    return located.unionByName(non_finite)
+    lists = _centroid_lists(centroids)
+    p_lat, p_lon = F.col("p_lat"), F.col("p_lon")
+    finite = is_finite(p_lat) & is_finite(p_lon)
+    out = rows.withColumns({"p_lat": F.col(lat), "p_lon": F.col(lon), "zone": F.lit(None).cast("struct<dist_sq:double,zipcode:string,lat:double,lon:double>")})
+    bound = 0.0
+    for level, size in enumerate(CENTROID_CELLS):
+        in_range = (F.abs(p_lat) < F.lit(1e12 * size)) & (F.abs(p_lon) < F.lit(1e12 * size))
+        is_open = finite & in_range & (F.col("zone").isNull() | (F.col("zone.dist_sq") > F.lit(bound)))
+        best = F.array_min(F.transform("found", lambda c: F.struct(
+            ((p_lat - c["lat"]) * (p_lat - c["lat"]) + (p_lon - c["lon"]) * (p_lon - c["lon"])).alias("dist_sq"),
+            c["zipcode"].alias("zipcode"), c["lat"].alias("lat"), c["lon"].alias("lon"))))
+        out = _with_list(out, lists, level, size, is_open).withColumn("zone", F.coalesce(best, "zone")).drop("found")
+        bound = size * size
+    nowhere = F.struct(F.lit(None).cast("double").alias("dist_sq"), F.lit("00000").alias("zipcode"),
+                       F.lit(None).cast("double").alias("lat"), F.lit(None).cast("double").alias("lon"))
+    return out.withColumn("zone", F.when(finite, F.col("zone")).when(p_lat.isNotNull() & p_lon.isNotNull(), nowhere)).drop("p_lat", "p_lon")
+
+
+def nearest_zone(points: DataFrame, centroids: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Nearest ZIP centroid of each distinct point: ``zipcode``, ``centroid_lat``, ``centroid_lon`` and ``dist_sq``."""
+    return attach_nearest_zone(points.select(lat, lon).distinct(), centroids, lat, lon).select(
+        lat, lon, F.col("zone.zipcode").alias("zipcode"), F.col("zone.lat").alias("centroid_lat"),
+        F.col("zone.lon").alias("centroid_lon"), F.col("zone.dist_sq").alias("dist_sq"))
 
 
 # --- polygons -------------------------------------------------------------
@@ -237,48 +194,43 @@ def _strictly_inside(px: Column, py: Column, edges: Column) -> Column:
     return odd & ~F.exists(edges, on_edge)
 
 
-def containing_zone(points: DataFrame, boundaries: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                    zip_col: str = "modzcta", wkt_col: str = "the_geom", order_col: str = "line_no",
-                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """First zone, in file order, strictly containing each distinct point.
+def _zone_lists(parts: DataFrame) -> DataFrame:
+    """For each cell, the polygon parts whose box reaches it, with the edges that a ray from there can meet."""
+    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    level = F.lit(len(ZONE_CELLS) - 1)
+    for i in reversed(range(len(ZONE_CELLS) - 1)):
+        level = F.when(extent <= COVER * ZONE_CELLS[i], i).otherwise(level)
+    size = F.element_at(F.array(*map(F.lit, ZONE_CELLS)), F.col("level") + 1)
+    reach = lambda low, high: F.sequence(F.floor(F.col(low) / F.col("size")), F.floor(F.col(high) / F.col("size")))
+    cells = parts.withColumn("edges", _edges(F.col("rings"))).withColumn("level", level).withColumn("size", size)
+    cells = cells.select("*", F.explode(reach("min_y", "max_y")).alias("y")).select("*", F.explode(reach("min_x", "max_x")).alias("x"))
+    low, high, left = F.col("y") * F.col("size"), (F.col("y") + 1) * F.col("size"), F.col("x") * F.col("size")
+    near = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= low) & (F.least(e["y1"], e["y2"]) <= high) & (F.greatest(e["x1"], e["x2"]) >= left))
+    return cells.groupBy("level", "y", "x").agg(F.collect_list(F.struct(
+        "line_no", "zipcode", "min_x", "min_y", "max_x", "max_y", near.alias("edges"))).alias("found"))
+
 
-    Returns ``lat``, ``lon``, ``zipcode`` and ``boundary_line_no``, one row
-    per distinct pair of ``points``; both NULL when no zone contains it.
+def attach_containing_zone(rows: DataFrame, boundaries: DataFrame, lat: str = "latitude", lon: str = "longitude",
+                           zip_col: str = "modzcta", wkt_col: str = "the_geom", order_col: str = "line_no") -> DataFrame:
+    """The rows with ``zone``: ``line_no`` and ``zipcode`` of the first zone, in file order, that strictly contains them.
 
-    Each polygon part is indexed by the grid cells its bounding box covers.
-    Points join the index on their cell (an equi-join), keep the parts whose
-    box holds them, then join the part's edges and run the ray test.  Both
-    zone tables are broadcast after a size check; the point side keeps its
-    partitioning, so the final per-point choice needs no further shuffle.
+    ``zone`` is null where no zone does, or where a coordinate is null or no finite number.
     """
-    parts = boundary_polygons(boundaries, zip_col, wkt_col, order_col)
-    part_edges = parts.select("line_no", "part", "zipcode", _edges(F.col("rings")).alias("edges"))
-    index = parts.select(
-        "line_no", "part", "min_x", "min_y", "max_x", "max_y",
-        F.explode(F.sequence(_cell(F.col("min_y"), POLYGON_CELL).cast("bigint"),
-                             _cell(F.col("max_y"), POLYGON_CELL).cast("bigint"))).alias("cell_y"),
-        F.sequence(_cell(F.col("min_x"), POLYGON_CELL).cast("bigint"),
-                   _cell(F.col("max_x"), POLYGON_CELL).cast("bigint")).alias("xs"),
-    ).select("line_no", "part", "min_x", "min_y", "max_x", "max_y", "cell_y", F.explode("xs").alias("cell_x"))
-
-    pts = points.select(F.col(lat).alias("p_lat"), F.col(lon).alias("p_lon")).distinct()
-    usable = (is_finite(F.col("p_lat")) & is_finite(F.col("p_lon"))
-              & (F.abs(F.col("p_lat")) < 1e9) & (F.abs(F.col("p_lon")) < 1e9))
-    probe = pts.where(usable).select(
-        "p_lat", "p_lon",
-        _cell(F.col("p_lat"), POLYGON_CELL).alias("cell_y"), _cell(F.col("p_lon"), POLYGON_CELL).alias("cell_x"))
-    candidates = (
-        probe.join(checked_broadcast(index, row_limit), ["cell_y", "cell_x"])
-        .where((F.col("p_lon") >= F.col("min_x")) & (F.col("p_lon") <= F.col("max_x"))
-               & (F.col("p_lat") >= F.col("min_y")) & (F.col("p_lat") <= F.col("max_y")))
-        .select("p_lat", "p_lon", "line_no", "part")
-        .join(checked_broadcast(part_edges, row_limit), ["line_no", "part"])
-        .where(_strictly_inside(F.col("p_lon"), F.col("p_lat"), F.col("edges")))
-        .groupBy("p_lat", "p_lon")
-        .agg(F.min(F.struct("line_no", "zipcode")).alias("hit"))
-    )
-    return (
-        pts.join(candidates, ["p_lat", "p_lon"], "left")
-        .select(F.col("p_lat").alias(lat), F.col("p_lon").alias(lon),
-                F.col("hit.zipcode").alias("zipcode"), F.col("hit.line_no").alias("boundary_line_no"))
-    )
+    lists = _zone_lists(boundary_polygons(boundaries, zip_col, wkt_col, order_col))
+    p_lat, p_lon = F.col("p_lat"), F.col("p_lon")
+    usable = is_finite(p_lat) & is_finite(p_lon) & (F.abs(p_lat) < 1e9) & (F.abs(p_lon) < 1e9)
+    out = rows.withColumns({"p_lat": F.col(lat), "p_lon": F.col(lon)})
+    hits = []
+    for level, size in enumerate(ZONE_CELLS):
+        inside = F.filter("found", lambda z: (p_lon >= z["min_x"]) & (p_lon <= z["max_x"]) & (p_lat >= z["min_y"]) & (p_lat <= z["max_y"])
+                          & _strictly_inside(p_lon, p_lat, z["edges"]))
+        first = F.array_min(F.transform(inside, lambda z: F.struct(z["line_no"].alias("line_no"), z["zipcode"].alias("zipcode"))))
+        out = _with_list(out, lists, level, size, usable).withColumn(f"hit_{level}", first).drop("found")
+        hits.append(f"hit_{level}")
+    return out.withColumn("zone", F.least(*hits)).drop("p_lat", "p_lon", *hits)
+
+
+def containing_zone(points: DataFrame, boundaries: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """First zone strictly containing each distinct point: ``zipcode`` and ``boundary_line_no``, null if there is none."""
+    return attach_containing_zone(points.select(lat, lon).distinct(), boundaries, lat, lon).select(
+        lat, lon, F.col("zone.zipcode").alias("zipcode"), F.col("zone.line_no").alias("boundary_line_no"))

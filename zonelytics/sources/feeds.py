@@ -30,20 +30,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: Splits from which on a scan is never spread: about 4 GB of input.
+MANY_SPLITS = 32
+
+
 def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing raw lines is CPU-bound, so a feed stored as one small file (one
-    Parquet row group gives one split) would be parsed by a single task.
-    Such a scan is spread round-robin over ``defaultParallelism`` partitions;
-    that shuffle moves only a small input.  A large feed already scans into
-    at least that many splits and is returned unchanged, so its raw lines are
-    never shuffled.
+    """Spread a small scan that yields fewer partitions than the cluster has cores.
+
+    Parsing raw lines is CPU-bound, and a feed stored as one small file (one
+    Parquet row group gives one split) would be parsed by a single task.  Its
+    lines are dealt out evenly; a feed of many splits stays as it is, however
+    large the cluster, so the lines of a large feed are never shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = min(df.sparkSession.sparkContext.defaultParallelism, MANY_SPLITS)
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -33,6 +33,8 @@ WORDS = 5
 THRESHOLD = 0.8
 #: 25 bands of 4: a pair at the threshold is missed once in 500,000.
 BANDS, ROWS = 25, 4
+#: Bytes of text hashed at once: a dozen arrays of 8 bytes for each word are held meanwhile.
+SLICE_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,7 +104,7 @@ def signatures(owner: np.ndarray, runs: np.ndarray, weights: np.ndarray, count:
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: number of runs, a digest of the bag in two parts, and the keys of its bands."""
-    for rows, texts in text_slices(batches, "text"):
+    for rows, texts in text_slices(batches, "text", SLICE_BYTES):
         owner, runs, weights = bags(*word_runs(texts))
         n = len(texts)
         sums = []
@@ -123,7 +125,7 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bags as sets: the i-th occurrence of a run is an element of its own."""
-    for rows, texts in text_slices(batches, "text"):
+    for rows, texts in text_slices(batches, "text", SLICE_BYTES):
         owner, runs, weights = bags(*word_runs(texts))
         nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
         whole = mix(np.repeat(runs, weights) + nth.astype(np.uint64) * _ODD).view(np.int64)

@@ -24,15 +24,16 @@ KEYS = 12
 SLOTS = 1 << 20
 
 
-def run_hashes(line: str) -> Column:
+def run_hashes(line: Column | str) -> Column:
     """Hashes of a line's runs of characters, with repeats; a shorter line is one run.
 
     Runs are cut from a form with four bytes for each character, where any
     position is reached at once, so the work grows with the line's length.
     """
     width = 4 * CHARACTERS
-    return F.expr(f"""transform(array(encode({line}, 'UTF-32')), u -> transform(
-        sequence(1, greatest(octet_length(u) - {width - 1}, 1), 4), i -> xxhash64(substring(u, i, {width}))))[0]""")
+    starts = lambda u: F.sequence(F.lit(1), F.greatest(F.octet_length(u) - (width - 1), F.lit(1)), F.lit(4))
+    wide = F.array(F.encode(line, "UTF-32"))
+    return F.transform(wide, lambda u: F.transform(starts(u), lambda i: F.xxhash64(F.substring(u, i, F.lit(width)))))[0]
 
 
 def least_distinct(ordered: str, count: int) -> Column:
@@ -70,9 +71,10 @@ def first_lines(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         lines = document_lines(texts).withColumnRenamed("id", "place").withColumn("slot", slot)
         lines = lines.join(F.broadcast(places.select(slot.alias("slot")).distinct()), "slot", "left_semi").drop("slot")
         lines = lines.join(places, "place").dropDuplicates(["id"])
-        return lines.select("id", F.array_distinct(run_hashes("line")).alias("elements"))
+        return lines.select("id", F.col("line").alias("elements"))
 
-    groups = similar_groups(items, contents, threshold)
+    # A line is far shorter than the hashes of its runs, so it travels as it is.
+    groups = similar_groups(items, contents, threshold, lambda line: F.array_distinct(run_hashes(line)))
     grouped = distinct.select("id", "place").join(groups, "id")
     first = grouped.groupBy("component").agg(F.min("place").alias("place"))
     later = grouped.join(first, ["component", "place"], "left_anti").select("id")

@@ -165,14 +165,25 @@ def score_documents(documents: DataFrame, labels: DataFrame, *, id_column: str =
     texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     known = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").cast("double").alias("label"))
     known = known.where("label in (0, 1)").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-    sample = texts.join(F.broadcast(known), "id").select("text", "label").toArrow()
-    y = sample["label"].to_numpy()
+    sample = texts.join(F.broadcast(known), "id").select("id", "text", "label")
     kind = texts.schema["id"].dataType.simpleString()
-    if len(set(y)) < 2:
-        return texts.select(F.col("id").alias(id_column), F.lit(float(y.mean()) if len(y) else 0.0).alias("score"))
+    count, mean = sample.agg(F.count("*"), F.avg("label")).first()
+    if not count or mean in (0, 1):
+        return texts.select(F.col("id").alias(id_column), F.lit(mean or 0.0).alias("score"))
     letters = letter_model(texts)
-    chosen, weights = fit(pc.fill_null(sample["text"], "").combine_chunks(), y, letters)
-    del sample
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        if rows.num_rows:
+            chosen, weights = fit(pc.fill_null(rows["text"], "").combine_chunks(), rows["label"].to_numpy(), letters)
+            bins = np.flatnonzero(chosen >= 0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(bins, -1)), pa.array(weights[np.append(chosen[bins], -1)])], names=["bin", "weight"])
+
+    # The sample is small enough for one task; its texts never reach the driver, only the weights do.
+    model = sample.repartition(1).sortWithinPartitions("id").mapInArrow(learn, "bin long, weight double").toArrow()
+    bins, weights = model["bin"].to_numpy()[:-1], model["weight"].to_numpy()
+    chosen = np.full(BINS, -1)
+    chosen[bins] = np.arange(len(bins))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in text_slices(batches, "text", 8 << 20):

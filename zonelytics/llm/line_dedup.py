@@ -60,7 +60,7 @@ def first_lines(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     marks = hashes.select("id", "digest", least_distinct("runs", KEYS + 1).alias("least"))
     distinct = marks.groupBy("digest").agg(F.min("id").alias("place"), F.first("least").alias("least"))
     # Short numbers name the lines from here on; they are fixed once they are written.
-    distinct = written(distinct.select("place", "least", F.monotonically_increasing_id().alias("id")), "distinct-lines")
+    distinct = written(distinct.select("place", "least", F.monotonically_increasing_id().alias("id")), "distinct-lines", release=True)
     # Sets of fewer than four can't reach the threshold unless they are equal.
     items = distinct.where("size(least) > 3").select("id", F.lit(1).alias("size"), neighbours(F.col("least")).alias("keys"))
 
@@ -71,10 +71,9 @@ def first_lines(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         lines = document_lines(texts).withColumnRenamed("id", "place").withColumn("slot", slot)
         lines = lines.join(F.broadcast(places.select(slot.alias("slot")).distinct()), "slot", "left_semi").drop("slot")
         lines = lines.join(places, "place").dropDuplicates(["id"])
-        return lines.select("id", F.col("line").alias("elements"))
+        return lines.select("id", F.array_distinct(run_hashes("line")).alias("elements"))
 
-    # A line is far shorter than the hashes of its runs, so it travels as it is.
-    groups = similar_groups(items, contents, threshold, lambda line: F.array_distinct(run_hashes(line)))
+    groups = similar_groups(items, contents, threshold)
     grouped = distinct.select("id", "place").join(groups, "id")
     first = grouped.groupBy("component").agg(F.min("place").alias("place"))
     later = grouped.join(first, ["component", "place"], "left_anti").select("id")

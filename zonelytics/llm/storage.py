@@ -19,9 +19,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table under the shared folder and read it back: lineage ends there, lost tasks reread it."""
+def written(frame: DataFrame, name: str, *, release: bool = False) -> DataFrame:
+    """Write a table under the shared folder and read it back: lineage ends there, lost tasks reread it.
+
+    Spark deletes the shuffle files of finished jobs only once the driver has
+    collected its garbage.  ``release`` has it do so now, for steps that shuffle
+    so much that the files of several would fill the disks.
+    """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/zonelytics/{name}-{uuid4().hex}"
     frame.write.parquet(path)
+    if release:
+        spark.sparkContext._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)

@@ -19,6 +19,8 @@ of a key is given up on the way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
 
 
-def similar_groups(items: DataFrame, contents, threshold: float) -> DataFrame:
+def similar_groups(items: DataFrame, contents, threshold: float, unpack: Callable[[Column], Column] = lambda c: c) -> DataFrame:
     """(``id``, ``component``) of the items that are similar to another one; items alone are left out.
 
     ``items`` has ``id`` (distinct), ``size`` (elements in its set, or the
     same number for all to leave it out of account) and ``keys`` (hashes).  ``contents`` maps a table of ids to
     (``id``, ``elements``), the sets themselves, and is called once, for the
-    candidates alone.  Items are similar if their sets' Jaccard similarity
+    candidates alone.  Sets that are much larger than what they are made from may
+    come as that, with ``unpack`` to turn it into the array of elements where it
+    is needed.  Items are similar if their sets' Jaccard similarity
     reaches the threshold.
     """
     keyed = items.select("id", "size", F.explode("keys").alias("key"))
@@ -71,19 +75,19 @@ def similar_groups(items: DataFrame, contents, threshold: float) -> DataFrame:
     members = shared.select("id", "size", "turn", F.explode("keys").alias("key"))
     sets = written(contents(shared.select("id")), "candidate-sets", release=True)
     groups = members.select("id", F.col("id").alias("component")).limit(0)
-    joined = lambda groups, pairs: _joined(groups, pairs, sets, threshold)
+    joined = lambda groups, pairs: _joined(groups, pairs, sets, threshold, unpack)
     groups = joined(groups, _with_leaders(_mixed(members, groups)))
     mixed = written(_mixed(members, groups), "mixed-keys")
     few, many = mixed.where(F.col("n") <= FEW), mixed.where(F.col("n") > FEW)
-    ordered = written(_rarest_first(sets.join(many.select("id").distinct(), "id", "left_semi")), "ordered-sets", release=True)
+    ordered = written(_rarest_first(sets.join(many.select("id").distinct(), "id", "left_semi").select("id", unpack(F.col("elements")).alias("elements"))), "ordered-sets", release=True)
     members = written(_differences(many, ordered, threshold), "differences", release=True)
     groups = joined(groups, _apart(few).union(_with_leaders(_mixed(members, groups))))
     return joined(groups, _apart(_mixed(members, groups), _enough_left(threshold)))
 
 
-def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _joined(groups: DataFrame, pairs: DataFrame, sets: DataFrame, threshold: float, unpack: Callable[[Column], Column]) -> DataFrame:
     """The groups after linking those of the pairs that are similar."""
-    links = written(_similar(_close(pairs, threshold), sets, threshold), "similar", release=True)
+    links = written(_similar(_close(pairs, threshold), sets, threshold, unpack), "similar", release=True)
     if links.isEmpty():
         return groups
     return connected_components(links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
@@ -163,11 +167,13 @@ def _close(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(fits & (a != b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, unpack: Callable[[Column], Column]) -> DataFrame:
     """The pairs whose sets reach the threshold."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("elements").alias(f"of_{name}"))
     found = pairs.join(side("a"), "a").join(side("b"), "b")
-    return found.where(jaccard(F.col("of_a"), F.col("of_b")) >= threshold).select("a", "b")
+    # Through an array of one pair, each set is unpacked once, however often it is used.
+    both = F.array(F.struct(unpack(F.col("of_a")).alias("a"), unpack(F.col("of_b")).alias("b")))
+    return found.where(F.transform(both, lambda p: jaccard(p["a"], p["b"]))[0] >= threshold).select("a", "b")
 
 
 def jaccard(a: Column, b: Column) -> Column:

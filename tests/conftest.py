@@ -1,8 +1,10 @@
 import os
 import tempfile
 
+import duckdb
 import pytest
 
+from zonelytics.plans import queries as Q
 from zonelytics.session import build_session, ensure_checkpoint_dir
 
 
@@ -32,3 +34,26 @@ def small(data_root):
 def odd(data_root):
     """Small tables with nulls, repeated rows and repeated keys."""
     return f"{data_root}/odd"
+
+
+TABLES = {
+    "clean_ridership": Q.ridership_table,
+    "clean_reviews": Q.reviews_table,
+    "clean_inspections": Q.inspections_table,
+    "clean_arrests": Q.arrests_table,
+}
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def clean(request, spark, data_root):
+    """The four clean tables written once, read back by Spark and registered in DuckDB."""
+    root = f"{data_root}/{request.param}"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    con = duckdb.connect()
+    frames = {}
+    for name, build in TABLES.items():
+        build(spark, root).write.parquet(f"{folder}/{name}")
+        frames[name] = spark.read.parquet(f"{folder}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+    yield frames, con
+    con.close()

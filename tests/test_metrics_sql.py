@@ -1,37 +1,11 @@
 import math
-import tempfile
-
-import duckdb
-import pytest
 
 from zonelytics.operators import metrics as M
 from zonelytics.operators import metrics_sql as S
 from zonelytics.operators import rankings as K
+from zonelytics.operators import restaurants as RI
+from zonelytics.operators import stations as ST
 from zonelytics.plans import dashboards as D
-from zonelytics.plans import queries as Q
-
-TABLES = {
-    "clean_ridership": Q.ridership_table,
-    "clean_reviews": Q.reviews_table,
-    "clean_inspections": Q.inspections_table,
-    "clean_arrests": Q.arrests_table,
-}
-
-
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def clean(request, spark, data_root):
-    """The four clean tables written once, read back by Spark and registered in DuckDB."""
-    root = f"{data_root}/{request.param}"
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    con = duckdb.connect()
-    frames = {}
-    for name, build in TABLES.items():
-        build(spark, root).write.parquet(f"{folder}/{name}")
-        frames[name] = spark.read.parquet(f"{folder}/{name}")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
-    yield frames, con
-    con.close()
-
 
 def _norm(v):
     if isinstance(v, float):
@@ -92,3 +66,11 @@ def test_cuisine_rankings_keep_ties(spark):
     assert master == {(10001, "Thai"), (10001, "Greek"), (10002, "Cuban")}
     ranked = {tuple(r)[:2] for r in M.dominant_cuisine_ranked(table).collect()}
     assert ranked == {("10001", "Thai"), ("10001", "Greek"), ("10002", "Cuban")}
+
+
+def test_station_hours_and_latest_inspections_match_sql(clean):
+    t, con = clean
+    _same(ST.hourly_profile(t["clean_ridership"]), con, ST.HOURLY_PROFILE_SQL)
+    ins = t["clean_inspections"]
+    _same(RI.latest_inspections(ins), con, RI.LATEST_INSPECTIONS_SQL)
+    _same(RI.latest_inspections(ins.union(ins)), con, RI.LATEST_INSPECTIONS_SQL)

@@ -161,6 +161,12 @@ def clean_arrests(feed: DataFrame, boundaries: DataFrame, with_arrival: bool = F
     return kept.select(*CLEAN_COLUMNS, *extra)
 
 
+def arrest_places(feed: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Date, law category and exact place of every clean arrest."""
+    kept = locate_arrests(parse_arrests(feed), boundaries).where(F.col("reason").isNull())
+    return kept.select("arrest_date", "law_cat_cd", "latitude", "longitude")
+
+
 ARRIVAL_COLUMNS = ("loaded_at", "file_name", "line_no")
 
 

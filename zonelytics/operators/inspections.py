@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelytics.functions.csv import quote_count, with_fields
-from zonelytics.functions.parsing import is_finite, parse_date, strip_ctl
+from zonelytics.functions.parsing import is_finite, parse_date, parse_double, strip_ctl
 
 # Field names of a raw inspection record, in file order (the first 18 are used).
 INSPECTION_FIELDS = (
@@ -76,6 +76,7 @@ def parse_inspections(feed: DataFrame) -> DataFrame:
         _text(7).alias("cuisine_description"), _text(9).alias("action"), _text(10).alias("violation_code"),
         _text(11).alias("violation_description"), _text(12).alias("critical_flag"),
         _text(14).alias("grade_raw"), _text(17).alias("inspection_type"),
+        parse_double(_field(18)).alias("latitude"), parse_double(_field(19)).alias("longitude"),
     )
     reason = (
         F.when(F.col("line") == "", "empty")
@@ -90,16 +91,24 @@ def parse_inspections(feed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def to_clean(parsed: DataFrame) -> DataFrame:
+def to_clean(parsed: DataFrame, extra: tuple = ()) -> DataFrame:
     return parsed.select(
         "inspection_date", "camis", "dba", "boro", "building", "street", "zipcode", "phone",
         "cuisine_description", "action", "violation_code", "violation_description", "critical_flag",
         F.col("score_value").try_cast("int").alias("score"),
         impute_grade(F.col("grade_raw"), F.col("score_value")).alias("grade"),
-        "inspection_type",
+        "inspection_type", *extra,
     )
 
 
+def placed_inspections(feed: DataFrame) -> DataFrame:
+    """Clean inspections with the place that their line names; both coordinates are null if it names none on earth."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    real = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
+    kept = parse_inspections(feed).where(F.col("reason").isNull())
+    return to_clean(kept, (F.when(real, lat).alias("latitude"), F.when(real, lon).alias("longitude")))
+
+
 def clean_inspections(feed: DataFrame) -> DataFrame:
     """Typed violation rows with an imputed grade; one row per kept line."""
     return to_clean(parse_inspections(feed).where(F.col("reason").isNull()))

@@ -131,6 +131,18 @@ def station_nearest_zip(feed: DataFrame, centroids: DataFrame) -> DataFrame:
     return nearest_zone(_candidates(parse_ridership(feed)), centroids)
 
 
+def ridership_revisions(feed: DataFrame) -> DataFrame:
+    """Record keys whose latest delivery has another ridership than the earliest, which is the one cleaning keeps."""
+    delivered = F.struct(*ARRIVAL, "ridership")
+    keys = _candidates(parse_ridership(feed)).groupBy(*DEDUPE_KEY).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min(delivered).alias("first"), F.max(delivered).alias("latest"))
+    first, latest = F.col("first.ridership"), F.col("latest.ridership")
+    return keys.where(first != latest).select(
+        "transit_timestamp", empty_to_null("station_raw").alias("station_id"), empty_to_null("payment_raw").alias("payment_method"),
+        empty_to_null("fare_raw").alias("fare_class"), "deliveries", first.alias("first_ridership"), latest.alias("latest_ridership"),
+        (latest - first).alias("ridership_change"))
+
+
 def rank_deliveries(parsed: DataFrame) -> DataFrame:
     """Add ``delivery``: 1 for the earliest candidate of each key, 2+ for repeats, NULL for rejects.
 

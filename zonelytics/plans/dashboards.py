@@ -64,6 +64,13 @@ def satisfaction_components_by_zip(ridership: DataFrame, reviews: DataFrame, ins
     )
 
 
+def exact_components(ridership: DataFrame, reviews: DataFrame, inspections: DataFrame, arrests: DataFrame) -> DataFrame:
+    """The four scores of each master ZIP as exact decimals."""
+    base = _master_base(ridership, reviews, inspections, arrests)
+    parts = index_components(F.col("avg_overall_rating"), F.col("pct_grade_a"), F.col("total_arrests"), F.col("total_ridership"))
+    return base.select("zip_int", *[part.alias(name) for name, part in parts.items()])
+
+
 def master_dashboard(ridership: DataFrame, reviews: DataFrame, inspections: DataFrame,
                      arrests: DataFrame) -> DataFrame:
     """The master dashboard: 14 columns per ZIP integer (and per tied dominant cuisine)."""

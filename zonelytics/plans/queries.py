@@ -18,9 +18,12 @@ from zonelytics.operators import metrics as M
 from zonelytics.operators import profiling as P
 from zonelytics.operators import rankings as K
 from zonelytics.operators import review_rating as RR
+from zonelytics.operators import restaurants as RI
 from zonelytics.operators import reviews as R
 from zonelytics.operators import ridership as T
+from zonelytics.operators import stations as ST
 from zonelytics.operators.spatial import boundary_summary
+from zonelytics.plans import comparisons as C
 from zonelytics.plans import dashboards as D
 from zonelytics.plans.database import compare_indexes, fill_database, rebuild_dashboards
 from zonelytics.plans.handover import hand_over
@@ -309,6 +312,55 @@ def ridership_profile_report(spark: SparkSession, root: str) -> DataFrame:
     return P.profile_report(ridership_profile_metrics(spark, root))
 
 
+# --- stations, restaurants and the index in use -----------------------------------
+
+def ridership_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Ridership records delivered again with another count."""
+    return T.ridership_revisions(read_feed(spark, root, "ridership_feed"))
+
+
+def ridership_station_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Typical rides per station, weekday and hour."""
+    return ST.hourly_profile(ridership_table(spark, root))
+
+
+def station_area_arrests(spark: SparkSession, root: str) -> DataFrame:
+    """Arrests within 500 metres of each station location, by year."""
+    places = A.arrest_places(read_feed(spark, root, "arrest_feed"), read_boundaries(spark, root))
+    return ST.area_arrests(ridership_table(spark, root), places, radius_m=500)
+
+
+def restaurant_latest_inspection(spark: SparkSession, root: str) -> DataFrame:
+    """Latest inspection of each restaurant and the change since the one before."""
+    return RI.latest_inspections(inspections_table(spark, root))
+
+
+def station_nearest_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest restaurants with grade A of each station location."""
+    latest = RI.latest_inspections(I.placed_inspections(read_feed(spark, root, "inspection_feed")))
+    return ST.nearest_restaurants(ridership_table(spark, root), latest.where("grade = 'A' AND latitude IS NOT NULL"), count=5)
+
+
+def zip_month_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each ZIP month by month, with the index as it stood."""
+    return C.month_trends(*_clean_four(spark, root))
+
+
+def hotel_satisfaction_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Hotels ranked by their own rating and their ZIP's dining, safety and mobility."""
+    return C.hotel_rank(*_clean_four(spark, root))
+
+
+def satisfaction_rank_robustness(spark: SparkSession, root: str) -> DataFrame:
+    """How far each ZIP's rank depends on the weights of the index."""
+    return C.rank_robustness(*_clean_four(spark, root))
+
+
+def dashboard_zip_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """ZIPs of each source that the dashboards show or leave out."""
+    return C.zip_coverage(*_clean_four(spark, root))
+
+
 # --- sketches -------------------------------------------------------------------
 
 def approx_zip_distinct_counts(spark: SparkSession, root: str) -> DataFrame:

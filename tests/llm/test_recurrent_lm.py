@@ -67,5 +67,34 @@ def test_slopes_match_differences():
     assert abs(change + back[2, 3]) < 1e-3
 
 
+def test_slopes_through_time_match_differences():
+    rng = np.random.default_rng(2)
+    weights = {k: v.astype(float) for k, v in lm.new_weights().items()}
+    inputs, state, pull = rng.integers(0, 9, (6, 4)), rng.normal(size=(4, lm.STATE)), rng.normal(size=(6, 4, lm.STATE))
+    loss = lambda: (lm._steps(weights, state, inputs)[0][1:] * pull).sum()
+    inner, into = lm.through_time(weights, *lm._steps(weights, state, inputs), pull)
+    words, sums = lm.row_sums(inputs.ravel(), into.reshape(-1, 3 * lm.STATE))
+    before = loss()
+    for name, at, slope in [("U", (3, 5), inner[3, 5]), ("U", (1, 60), inner[1, 60])] + [
+            ("E", (int(w), c), sums[i, c]) for i, w in enumerate(words) for c in (2, 30, 71)]:
+        weights[name][at] += 1e-6
+        assert abs((loss() - before) / 1e-6 - slope) < 1e-3, (name, at)
+        weights[name][at] -= 1e-6
+
+
+def test_state_is_carried_over_windows():
+    """A text scored whole equals the sum of its steps taken one by one, in any company."""
+    rng = np.random.default_rng(3)
+    weights = lm.new_weights()
+    texts = [rng.integers(0, lm.VOCABULARY, n) for n in (3 * lm.WINDOW + 5, 1, lm.WINDOW)]
+    found = lm.log_likelihoods(weights, np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts]))
+    for text, value in zip(texts, found):
+        state, total, before = np.zeros((1, lm.STATE), np.float32), 0.0, lm.VOCABULARY
+        for word in text:
+            state = lm._steps(weights, state, np.array([[before]]))[0][-1]
+            total, before = total + lm._output(weights, state, np.array([word]))[0][0], word
+        assert abs(total - value) < 1e-3 * len(text)
+
+
 def test_empty_table(spark):
     assert lm.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0

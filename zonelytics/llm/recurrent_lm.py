@@ -24,14 +24,16 @@ from zonelytics.llm.arrow_text import flat_lists, segment_sums, text_slices
 from zonelytics.llm.storage import written
 
 #: Classes, and words in each; the last place of the last class stands for all other words.
-CLASSES = 32
+CLASSES = 128
 VOCABULARY = CLASSES * CLASSES
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 HEAD = 50_000
 STATE = 24
 WINDOW = 32
-#: Texts that give the network its start before the tasks go on with it in parallel.
+#: Texts, those with the smallest hashes of their ids, that give the network its start before the tasks go on with it in parallel.
 START = 2_000
+#: Bytes of text from which a task picks texts of like length to train on together.
+SLICE = 32 << 20
 Weights = dict[str, np.ndarray]
 
 
@@ -145,40 +147,71 @@ def windows(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
         yield live, np.where(words[:-1] < 0, VOCABULARY, words[:-1]), words[1:], at == 0
 
 
+def like_lengths(offsets: np.ndarray, texts: int) -> Iterator[np.ndarray]:
+    """Groups of texts of like length, in a random but fixed order, so that few steps are taken for single long texts."""
+    order = np.argsort(-np.diff(offsets), kind="stable")
+    groups = [order[at:at + texts] for at in range(0, len(order), texts)]
+    for i in np.random.default_rng(0).permutation(len(groups)):
+        yield groups[i]
+
+
+def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    return rows[first], np.add.reduceat(values[order], first, axis=0)
+
+
 def train(weights: Weights, codes: np.ndarray, offsets: np.ndarray, rate: float = 0.01, texts: int = 64) -> Weights:
-    """One pass of truncated backpropagation (Adam), over some texts at a time."""
+    """One pass of truncated backpropagation (Adam), over some texts of like length at a time.
+
+    The input weights of a word change only in windows that hold it.
+    """
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     weights, turn = {k: v.copy() for k, v in weights.items()}, 0
-    for at in range(0, len(offsets) - 1, texts):
-        part = offsets[at:at + texts + 1]
+    for group in like_lengths(offsets, texts):
+        sizes = offsets[group + 1] - offsets[group]
+        part = np.concatenate([[0], np.cumsum(sizes)])
         state = None
-        for live, inputs, targets, start in windows(codes[part[0]:part[-1]], part - part[0]):
+        for live, inputs, targets, start in windows(codes[np.repeat(offsets[group] - part[:-1], sizes) + np.arange(part[-1])], part):
             state = np.zeros((len(live), STATE), np.float32) if start else state[:len(live)]
             states, gates = _steps(weights, state, inputs)
-            slopes = {k: np.zeros_like(v) for k, v in weights.items()}
+            slopes = {k: np.zeros_like(v) for k, v in weights.items() if k != "E"}
             real = targets >= 0
             back = np.zeros_like(states[1:])
             back[real] = _output(weights, states[1:][real], targets[real], slopes)[1]
-            after = np.zeros_like(state)
-            for t in range(len(inputs) - 1, -1, -1):
-                z, r, new, u = gates[t]
-                after = after + back[t]
-                d_new = after * z * (1 - new * new)
-                d_z, d_r = after * (new - states[t]) * z * (1 - z), d_new * u * r * (1 - r)
-                np.add.at(slopes["E"], inputs[t], np.hstack([d_z, d_r, d_new]))
-                d_u = np.hstack([d_z, d_r, d_new * r])
-                slopes["U"] += states[t].T @ d_u
-                after = after * (1 - z) + d_u @ weights["U"].T
+            slopes["U"], into = through_time(weights, states, gates, back)
+            touched, slopes["E"] = row_sums(inputs.ravel(), into.reshape(-1, 3 * STATE))
             turn += 1
             for k, slope in slopes.items():
-                slope /= max(1, real.sum())
-                mean[k] += 0.1 * (slope - mean[k])
-                square[k] += 0.01 * (slope * slope - square[k])
-                weights[k] -= rate * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.99 ** turn)) + 1e-6)
+                at = touched if k == "E" else slice(None)
+                slope = slope / float(max(1, real.sum()))
+                m, q = mean[k][at], square[k][at]
+                m, q = m + 0.1 * (slope - m), q + 0.01 * (slope * slope - q)
+                mean[k][at], square[k][at] = m, q
+                weights[k][at] -= rate * (m / (1 - 0.9 ** turn)) / (np.sqrt(q / (1 - 0.99 ** turn)) + 1e-6)
             state = states[-1]
     return weights
 
 
+def through_time(weights: Weights, states: np.ndarray, gates: list, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the state's weights and of each step's input, from those of the states, back through a window."""
+    after, inner, into = np.zeros_like(back[0]), np.zeros_like(weights["U"]), np.empty((*back.shape[:2], 3 * STATE), back.dtype)
+    for t in range(len(back) - 1, -1, -1):
+        z, r, new, u = gates[t]
+        after = after + back[t]
+        d_new = after * z * (1 - new * new)
+        into[t, :, :STATE] = after * (new - states[t]) * z * (1 - z)
+        into[t, :, STATE:2 * STATE] = d_new * u * r * (1 - r)
+        into[t, :, 2 * STATE:] = d_new
+        d_u = into[t].copy()
+        d_u[:, 2 * STATE:] *= r
+        inner += states[t].T @ d_u
+        after = after * (1 - z) + d_u @ weights["U"].T
+    return inner, into
+
+
 def log_likelihoods(weights: Weights, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Natural log-probability of each text, its state carried over all windows."""
     result, state = np.zeros(len(offsets) - 1), None
@@ -191,6 +224,42 @@ def log_likelihoods(weights: Weights, codes: np.ndarray, offsets: np.ndarray) ->
     return result
 
 
+#: Weights on their way between tasks: pieces of one long row, times the number of tokens they were learned from.
+PACKED = "part int, seen double, x array<float>"
+PIECE = 1 << 14
+
+
+def packed(weights: Weights, seen: int) -> pa.RecordBatch:
+    flat = np.concatenate([weights[k].ravel() for k in sorted(weights)])
+    pieces = [flat[at:at + PIECE] for at in range(0, len(flat), PIECE)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(len(pieces), dtype=np.int32)), pa.array(np.full(len(pieces), float(seen))), pa.array(pieces, pa.list_(pa.float32()))],
+        names=["part", "seen", "x"])
+
+
+def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Means of the pieces, weighted by their tokens.  Only one sum for each piece is held, however many tasks learned."""
+    sums: dict[int, tuple[float, np.ndarray]] = {}
+    for batch in batches:
+        for part, seen, x in zip(batch["part"].to_pylist(), batch["seen"].to_pylist(), batch["x"]):
+            before, total = sums.get(part, (0.0, 0.0))
+            sums[part] = before + seen, total + seen * x.values.to_numpy().astype(float)
+    for part, (seen, total) in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([seen]), pa.array([(total / seen).astype(np.float32)], pa.list_(pa.float32()))], names=["part", "seen", "x"])
+
+
+def unpacked(pieces: DataFrame) -> Weights | None:
+    """The weights that the pieces make up; none if there are no pieces."""
+    rows = pieces.toArrow().sort_by("part")
+    if not len(rows):
+        return None
+    shapes = {k: v.shape for k, v in sorted(new_weights().items())}
+    flat = rows["x"].combine_chunks().flatten().to_numpy()
+    cuts = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])[:-1]
+    return {k: x.reshape(shape) for (k, shape), x in zip(shapes.items(), np.split(flat, cuts))}
+
+
 def score_texts(documents: DataFrame, is_training, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10-probabilities of whole texts: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
@@ -219,30 +288,34 @@ def score_texts(documents: DataFrame, is_training, *, id_column: str = "doc_id",
     def entries(codes: np.ndarray, rank: np.ndarray) -> np.ndarray:
         return np.where((rank >= 0) & (rank < inner), rank, VOCABULARY - 1)[codes]
 
-    start = texts.where("train").select("text").limit(START).toArrow()["text"].combine_chunks()
-    codes, offsets, _, rank = coded(pc.fill_null(start, "").cast(pa.large_string()))
     shares = np.zeros(VOCABULARY)
     shares[:inner], shares[-1] = often[:inner], outside
-    first = new_weights(shares)
-    for _ in range(min(10, START // max(1, len(start)))):  # a small table is gone through several times
-        first = train(first, entries(codes, rank), offsets)
+    ends = pc.index(words, pa.scalar("", words.type)).as_py()
+    turns = min(10, max(1, START // int(often[ends]))) if ends >= 0 else 1  # a small table is gone through several times
+
+    def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = new_weights(shares)
+        for _, own in text_slices(batches, "text", SLICE):
+            codes, offsets, _, rank = coded(own)
+            for _ in range(turns):
+                weights = train(weights, entries(codes, rank), offsets)
+        yield packed(weights, 1)
+
+    training = texts.where("train")
+    chosen = training.select("id", F.xxhash64("id").alias("h")).orderBy("h", "id").limit(START)
+    first = unpacked(training.join(F.broadcast(chosen), "id").repartition(1).sortWithinPartitions("h", "id", "text").select("text")
+                     .mapInArrow(begin, PACKED))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = first, 0
-        for _, own in text_slices(batches, "text"):
+        for _, own in text_slices(batches, "text", SLICE):
             codes, offsets, _, rank = coded(own)
-            weights, seen = train(weights, entries(codes, rank), offsets, 0.003), seen + len(codes)
+            weights, seen = train(weights, entries(codes, rank), offsets, 0.003, 256), seen + len(codes)
         if seen:
-            flat = np.concatenate([weights[k].ravel() for k in sorted(weights)]).astype(float) * seen
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(flat))), pa.array(np.append(seen, flat))], names=["at", "x"])
-
-    sums = texts.where("train").select("text").mapInArrow(learn, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
-    weights = first
-    if len(sums):
-        flat = np.zeros(len(sums))
-        flat[sums["at"].to_numpy() + 1] = sums["x"].to_numpy()
-        cuts = np.cumsum([first[k].size for k in sorted(first)])[:-1]
-        weights = {k: x.reshape(first[k].shape).astype(np.float32) for k, x in zip(sorted(first), np.split(flat[1:] / flat[0], cuts))}
+            yield packed(weights, seen)
+
+    learned = training.select("text").mapInArrow(learn, PACKED)
+    weights = unpacked(learned.repartition("part").mapInArrow(summed, PACKED)) or first
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, own in text_slices(batches, "text", 8 << 20):

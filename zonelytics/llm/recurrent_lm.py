@@ -99,37 +99,44 @@ def _steps(weights: Weights, state: np.ndarray, inputs: np.ndarray) -> tuple[np.
     return np.stack(states), gates
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen(scores: np.ndarray, at: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log-softmax of one entry in each row; with ``slopes``, the scores become the slopes of its negative."""
+    rows = np.arange(len(at))
+    scores -= scores.max(axis=1, keepdims=True)
+    result = scores[rows, at]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
+    if slopes:
+        scores /= total[:, None]
+        scores[rows, at] -= 1
+    return result - np.log(total)
 
 
 def _output(weights: Weights, states: np.ndarray, words: np.ndarray, slopes: Weights | None = None):
     """Log-probability of each word after each state; with ``slopes``, also adds to them and returns the states' slope."""
-    kind, place = words // CLASSES, words % CLASSES
-    first = _log_softmax(states @ weights["C"] + weights["c"])
-    result = first[np.arange(len(words)), kind]
-    back = None
-    if slopes is not None:
-        error = np.exp(first)
-        error[np.arange(len(words)), kind] -= 1
+    order = np.argsort(words, kind="stable")  # the words of a class lie together, so their states are read in one piece
+    kind, place, states = words[order] // CLASSES, words[order] % CLASSES, states[order]
+    learn = slopes is not None
+    error = states @ weights["C"] + weights["c"]
+    found = _chosen(error, kind, learn)
+    if learn:
         slopes["C"] += states.T @ error
         slopes["c"] += error.sum(axis=0)
-        back = error @ weights["C"].T
-    order = np.argsort(kind, kind="stable")
-    edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for k in range(CLASSES):
-        own = order[edges[k]:edges[k + 1]]
-        if not len(own):
-            continue
-        second = _log_softmax(states[own] @ weights["W"][k] + weights["w"][k])
-        result[own] += second[np.arange(len(own)), place[own]]
-        if slopes is not None:
-            error = np.exp(second)
-            error[np.arange(len(own)), place[own]] -= 1
+        moved = error @ weights["C"].T
+    edges = np.searchsorted(kind, np.arange(CLASSES + 1))
+    for k in np.flatnonzero(np.diff(edges)):
+        own = slice(edges[k], edges[k + 1])
+        error = states[own] @ weights["W"][k] + weights["w"][k]
+        found[own] += _chosen(error, place[own], learn)
+        if learn:
             slopes["W"][k] += states[own].T @ error
             slopes["w"][k] += error.sum(axis=0)
-            back[own] += error @ weights["W"][k].T
+            moved[own] += error @ weights["W"][k].T
+    result, back = np.empty_like(found), None
+    result[order] = found
+    if learn:
+        back = np.empty_like(moved)
+        back[order] = moved
     return result, back
 
 
@@ -188,9 +195,15 @@ def train(weights: Weights, codes: np.ndarray, offsets: np.ndarray, rate: float
                 at = touched if k == "E" else slice(None)
                 slope = slope / float(max(1, real.sum()))
                 m, q = mean[k][at], square[k][at]
-                m, q = m + 0.1 * (slope - m), q + 0.01 * (slope * slope - q)
+                m *= 0.9
+                m += 0.1 * slope
+                slope *= slope
+                q *= 0.99
+                q += 0.01 * slope
                 mean[k][at], square[k][at] = m, q
-                weights[k][at] -= rate * (m / (1 - 0.9 ** turn)) / (np.sqrt(q / (1 - 0.99 ** turn)) + 1e-6)
+                step = np.sqrt(q / (1 - 0.99 ** turn), out=slope)
+                step += 1e-6
+                weights[k][at] -= np.divide(m, step, out=step) * (rate / (1 - 0.9 ** turn))
             state = states[-1]
     return weights
 
@@ -310,7 +323,7 @@ def score_texts(documents: DataFrame, is_training, *, id_column: str = "doc_id",
         weights, seen = first, 0
         for _, own in text_slices(batches, "text", SLICE):
             codes, offsets, _, rank = coded(own)
-            weights, seen = train(weights, entries(codes, rank), offsets, 0.003, 256), seen + len(codes)
+            weights, seen = train(weights, entries(codes, rank), offsets, 0.01, 512), seen + len(codes)
         if seen:
             yield packed(weights, seen)
 

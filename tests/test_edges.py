@@ -6,6 +6,7 @@ from landed_feeds import feed_rows
 from zonelytics.functions.parsing import parse_double, parse_timestamp_ntz
 from zonelytics.operators.ridership import clean_ridership, rank_deliveries, parse_ridership, ridership_rejects
 from zonelytics.operators.scoring import satisfaction_index
+from zonelytics.sources import feeds
 
 RECORD = "03/10/2024 {hour}:00:00 AM,subway,9,Elm St,Queens,omny,Full Fare,{rides},0,40.7{end},-73.9,POINT (-73.9 40.7)"
 
@@ -44,3 +45,11 @@ def test_numbers_with_a_type_suffix_are_text(spark):
     rows = spark.createDataFrame([("40.7d",), (" 40.7\t",), ("1e3",), ("NaN",)], "t string")
     found = [r[0] for r in rows.select(parse_double("t")).collect()]
     assert found[:3] == [None, 40.7, 1000.0] and found[3] != found[3]
+
+
+def test_larger_feeds_get_more_tasks_instead_of_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "LINES_PER_TASK", 10)
+    feed = feed_rows(spark, [str(i) for i in range(200)]).coalesce(4)
+    spread = feeds.spread_narrow_scan(feed)
+    assert spread.rdd.getNumPartitions() == 20
+    assert sorted(r.line for r in spread.collect()) == sorted(r.line for r in feed.collect())

@@ -53,3 +53,8 @@ def test_larger_feeds_get_more_tasks_instead_of_longer_ones(spark, monkeypatch):
     spread = feeds.spread_narrow_scan(feed)
     assert spread.rdd.getNumPartitions() == 20
     assert sorted(r.line for r in spread.collect()) == sorted(r.line for r in feed.collect())
+
+
+def test_accepted_records_parse_their_timestamp_once(spark, capsys):
+    parse_ridership(records(spark)).where("reason IS NULL").explain()
+    assert capsys.readouterr().out.count("gettimestamp(") == 1

@@ -2,7 +2,9 @@
 
 import random
 
+from zonelytics.llm import similar_groups
 from zonelytics.llm.line_dedup import remove_repeated_lines
+from zonelytics.llm.storage import written
 
 
 def runs(line):
@@ -58,5 +60,27 @@ def test_long_lines_at_the_threshold(spark):
     assert [i for i, x in enumerate(texts) if found[i] != x[0]] == []
 
 
+def test_lines_with_a_common_passage_need_few_comparisons(spark, monkeypatch):
+    """Many different lines quote one sentence; only the edited copies among them are alike."""
+    rng = random.Random(10)
+    make = lambda k: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=k))
+    quote, texts = make(60), []
+    for _ in range(400):
+        line = make(200) + quote + make(200)
+        texts += [line, line[:100] + "#" + line[101:]]
+    rows = {}
+
+    def counted(frame, name):
+        table = written(frame, name)
+        rows[name] = rows.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(similar_groups, "written", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert [i for i, x in enumerate(texts) if found[i] != (x if i % 2 == 0 else "")] == []
+    assert rows["differences"] < 20 * len(texts)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

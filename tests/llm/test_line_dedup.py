@@ -2,7 +2,9 @@
 
 import random
 
-from zonelytics.llm import similar_groups
+from pyspark.sql import functions as F
+
+from zonelytics.llm import line_dedup, similar_groups
 from zonelytics.llm.line_dedup import remove_repeated_lines
 from zonelytics.llm.storage import written
 
@@ -82,5 +84,22 @@ def test_lines_with_a_common_passage_need_few_comparisons(spark, monkeypatch):
     assert rows["differences"] < 20 * len(texts)
 
 
+def test_unlike_lines_hardly_share_keys(spark, monkeypatch):
+    """Lines of the same few syllables have many short runs in common, but aren't alike."""
+    rng = random.Random(11)
+    syllables = ["the", "an", "ti", "on", "ed", "er", "sh", "wh", "ing", "ly", "ou", "st"]
+    texts = ["".join(rng.choices(syllables, k=80)) for _ in range(2000)]
+    shared = []
+
+    def counted(items, *others):
+        keys = items.select("id", F.explode("keys").alias("key"))
+        shared.append(keys.join(keys.groupBy("key").count().where("count > 1"), "key").select("id").distinct().count())
+        return items.select("id", F.col("id").alias("component"))
+
+    monkeypatch.setattr(line_dedup, "similar_groups", counted)
+    remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert shared[0] < 20
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from zonelytics.llm import similar_groups as module
 from zonelytics.llm.similar_groups import similar_groups
+from zonelytics.llm.storage import written
 
 
 def brute_force(sets, threshold):
@@ -36,3 +38,26 @@ def test_no_link_is_lost_in_a_popular_key(spark):
     expected = brute_force(sets, 0.8)
     assert 5 < len(set(expected)) < len(sets)
     assert [named.get(i, i) for i in range(len(sets))] == expected
+
+
+def test_families_with_little_in_common_need_few_new_keys(spark, monkeypatch):
+    """Families of edited sets share popular keys, though each is unlike the others and their leaders."""
+    rng = random.Random(4)
+    rows, size = {}, 100
+
+    def counted(frame, name):
+        table = written(frame, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(module, "written", counted)
+    sets = []
+    for family in range(60):
+        start = [1000 * family + i for i in range(size)]
+        for copy in range(5):
+            sets.append(set(rng.sample(start, size - 3)) | {10 ** 6 + 10 * len(sets) + i for i in range(3)})
+    table = spark.createDataFrame([(i, size, [1, 2, 3], sorted(s)) for i, s in enumerate(sets)], "id long, size int, keys array<long>, elements array<long>")
+    found = similar_groups(table.select("id", "size", "keys"), lambda ids: table.join(ids, "id").select("id", "elements"), 0.8)
+    named = dict(found.select("id", "component").collect())
+    assert [named.get(i, i) for i in range(len(sets))] == [i // 5 * 5 for i in range(len(sets))]
+    assert rows["differences"] < size / 4 * len(sets)

@@ -53,3 +53,11 @@ def test_chain_and_ties(spark):
 
 def test_no_words(spark):
     assert found(spark, []) == set()
+
+
+def test_keys_are_not_broadcast(spark, tmp_path):
+    """A small file of words makes many times as many keys, which must not pass through one process."""
+    spark.createDataFrame([("letters", 9), ("lettters", 9)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    near = spelling.near_words(spark.read.parquet(str(tmp_path / "words")))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert near.count() == 2

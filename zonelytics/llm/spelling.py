@@ -42,7 +42,8 @@ def count_words(words: DataFrame, *, word_column: str = "word", min_length: int
 def near_words(counted: DataFrame) -> DataFrame:
     """Pairs of words one edit apart, each way: ``word``, ``n``, ``near`` and ``near_n``."""
     keyed = counted.select("word", "n", F.explode(F.array(*_signatures())).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # A small file of words makes many times as many keys, too many to send to every task, so both sides are shuffled.
+    a, b = keyed.alias("a").hint("merge"), keyed.alias("b")
     one_edit = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.word") < F.col("b.word")) & one_edit)
     pairs = pairs.select(F.col("a.word").alias("x"), F.col("a.n").alias("x_n"), F.col("b.word").alias("y"), F.col("b.n").alias("y_n")).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from zonelytics.operators import arrests as A
 from zonelytics.operators import ridership as T
-from zonelytics.operators.spatial import _zone_lists, boundary_polygons, boundary_summary, containing_zone, nearest_zone
+from zonelytics.operators.spatial import _centroid_lists, _zone_lists, boundary_polygons, boundary_summary, containing_zone, nearest_zone
 from zonelytics.sources.feeds import read_boundaries, read_centroids, read_feed
 
 _POLY = re.compile(r"\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\)")
@@ -159,3 +159,14 @@ def test_records_are_not_shuffled_by_place(spark, small):
     exchanges = [[line for line in p.splitlines() if "Exchange hashpartitioning" in line and "level#" not in line] for p in plans]
     assert len(exchanges[0]) == 1 and "transit_timestamp" in exchanges[0][0] and "latitude" not in exchanges[0][0]
     assert exchanges[1] == [] and plans[1].count("arrest_feed") == 1
+
+
+def test_dense_centroids_make_short_lists(spark):
+    """Of thousands of made-up centroids close together, a record is compared with few, the nearest among them."""
+    step = 1 / 256
+    zones = [(f"{i:05}", 40 + step * (i // 40), -74 + step * (i % 40)) for i in range(1600)]
+    centroids = spark.createDataFrame(zones, "zipcode string, lat double, lon double")
+    assert _centroid_lists(centroids).where("level = 0").selectExpr("max(size(found))").first()[0] < 100
+    points = [(40 + step * y, -74 + step * x) for y in (-3, 0.5, 7.3, 20, 39.5) for x in (-2, 0, 0.5, 11.7, 39)]
+    found = {(r.latitude, r.longitude): r.zipcode for r in nearest_zone(_point_frame(spark, points), centroids).collect()}
+    assert found == {p: min(((p[0] - lat) * (p[0] - lat) + (p[1] - lon) * (p[1] - lon), name) for name, lat, lon in zones)[1] for p in points}
